@@ -26,12 +26,13 @@ def floor_div(a, b: int) -> Column:
     return F.call_function("div", a - F.pmod(a, F.lit(b)), F.lit(b))
 
 
-_EPOCH_NTZ = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def wall_epoch_micros(ts) -> Column:
     """Microseconds since the epoch of a wall-clock timestamp read as UTC."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, _col(ts))
+    return F.timestamp_diff("MICROSECOND", _epoch_ntz(), _col(ts))
 
 
 def wall_epoch_seconds(ts) -> Column:
