@@ -330,3 +330,24 @@ SELECT vendor_id, CAST(epoch_ms(TIMESTAMP '2026-03-13') + (hour * 3600 + minute
   lat, lon, day_of_week, fare_amount, tip_amount, total_profit
 FROM gps_pings WHERE day_of_week = 6 AND hour = 21 AND microsecond BETWEEN 0 AND 999999
 """
+
+
+def read_pings(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored ping table with its declared schema and column order."""
+    return _pings(spark, folder)
+
+
+READ_PINGS_SQL = "SELECT * FROM gps_pings"
+
+
+def slice_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored pings of Friday 21:41 from every date (the replay slice, unordered)."""
+    return _replay_slice(spark, folder)
+
+
+SLICE_MINUTE_SQL = _SLICE_SQL
+
+
+def encode_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The JSON message text of every publishable ping of Friday 21:41, moved to 2026-03-13."""
+    return pub.event_messages(_replay_slice(spark, folder), pub.day_start_millis(REPLAY_AT.date()))

@@ -58,12 +58,12 @@ def read_pings(spark: SparkSession, path: str) -> DataFrame:
 def write_pings(pings: DataFrame, path: str) -> None:
     """Replace the ping table at ``path``, one sub-folder per ``day_of_week``.
 
-    Rows are clustered by (hour, minute) inside each weekday so the Parquet
-    row-group statistics let a minute slice skip most of a weekday's files.
+    Each task sorts its own rows by (weekday, hour, minute) before writing,
+    without a shuffle, so the Parquet row-group statistics let a minute
+    slice skip most row groups of its weekday folder.
     """
     (
         pings.select(*PING_COLUMNS)
-        .repartition("day_of_week", "hour")
         .sortWithinPartitions("day_of_week", "hour", "minute", "second")
         .write.mode("overwrite")
         .partitionBy("day_of_week")
