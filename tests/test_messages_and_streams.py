@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows, duck
 from tests.reference_decoder import FIELDS, decode
-from tripstream.functions.codec import decode_columns
+from tripstream.functions.codec import decode_frame
 from tripstream.plans import message_reports, streaming_jobs
 from tripstream.session import run_dir
 from tripstream.sources import tables
@@ -60,8 +60,7 @@ ODD_VALUES = [
 
 def test_reasons_for_hand_made_values(spark):
     df = spark.createDataFrame([(v,) for v, _ in ODD_VALUES], "value binary")
-    cols = decode_columns(F.col("value"))
-    got = df.select(cols["reason"].alias("reason"), cols["timestamp"].alias("ts"), cols["lon"].alias("lon"), cols["vendor_id"].alias("v")).collect()
+    got = decode_frame(df).select("reason", F.col("timestamp").alias("ts"), "lon", F.col("vendor_id").alias("v")).collect()
     assert [r["reason"] for r in got] == [reason for _, reason in ODD_VALUES]
     assert got[-2]["ts"] == 1749246060123 and got[-2]["lon"] == float("inf")
     assert got[-1]["ts"] == 1749246060123 and got[-1]["v"] is None

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows, duck
-from tripstream.functions.codec import decode_columns
+from tripstream.functions.codec import decode_frame
 from tripstream.operators import publish as pub
 from tripstream.operators import slices
 from tripstream.plans import ping_reports
@@ -88,7 +88,6 @@ def test_minute_slice_prunes_weekday_folder(spark, small, tmp_path):
 def test_json_round_trip_keeps_every_field(spark):
     rows = [ping(1, 0, 21, 41, 0, 999)]
     msgs = pub.event_messages(spark.createDataFrame(rows, PING_SCHEMA), pub.day_start_millis(dt.date(2026, 3, 13)))
-    cols = decode_columns(F.col("value").cast("binary"))
-    back = msgs.select(*[cols[n].alias(n) for n in ["vendor_id", "timestamp", "lat", "lon", "day_of_week", "fare_amount", "tip_amount", "total_profit"]]).first()
+    back = decode_frame(msgs.select(F.col("value").cast("binary").alias("value"))).first()
     assert back["timestamp"] == pub.day_start_millis(dt.date(2026, 3, 13)) + (21 * 3600 + 41 * 60) * 1000
     assert (back["lat"], back["lon"], back["vendor_id"], back["day_of_week"]) == (40.7, -73.9, 1, 6)

@@ -39,60 +39,60 @@ def _is_object(text: Column) -> Column:
     return parsed.isNotNull() & parsed[_CORRUPT].isNull()
 
 
-def decode_columns(value: Column) -> dict[str, Column]:
-    """Columns ``reason``, ``ok`` and the typed message fields for a binary value.
+def decode_frame(df: DataFrame, value: str = "value", fields: list[str] | None = None) -> DataFrame:
+    """Add ``reason``, ``ok`` and the typed message fields for the binary column ``value``.
 
     reason is the first of: 'empty' (NULL or zero bytes), 'not_utf8',
     'not_json' (not a JSON object; NaN and Infinity are number tokens),
     'no_timestamp' (missing, null or not a JSON number), 'bad_timestamp'
     (not finite or its floor outside 0..253402300799999); NULL when usable.
     Fields are NULL unless the record is usable.
+
+    The work is staged in separate projections so each JSON parse runs once
+    per record: most records parse in one pass, and only those with a
+    non-numeric field or a structural problem are re-read field by field.
     """
-    empty = value.isNull() | (F.octet_length(value) == 0)
-    utf8 = F.is_valid_utf8(value)
-    text = F.when(~empty & utf8, value.cast("string"))
-    full = F.from_json(text, _ALL_DOUBLE, _OPTS)
-    # Most records parse in one pass; only those with a non-numeric field or a
-    # structural problem are re-read field by field.
-    clean = full.isNotNull() & full[_CORRUPT].isNull()
-    is_obj = clean | _is_object(text)
-    raw = {n: F.when(clean, full[n]).otherwise(F.when(is_obj, _one_field(text, n))) for n in _FIELDS}
-    ts = raw["timestamp"]
+    wanted = fields if fields is not None else _FIELDS
+    v = F.col(value)
+    empty = v.isNull() | (F.octet_length(v) == 0)
+    staged = df.withColumn("_dec_empty", empty).withColumn("_dec_utf8", F.is_valid_utf8(v))
+    staged = staged.withColumn("_dec_text", F.when(~F.col("_dec_empty") & F.col("_dec_utf8"), v.cast("string")))
+    text = F.col("_dec_text")
+    staged = staged.withColumn("_dec_full", F.from_json(text, _ALL_DOUBLE, _OPTS))
+    full = F.col("_dec_full")
+    staged = staged.withColumn("_dec_clean", full.isNotNull() & full[_CORRUPT].isNull())
+    clean = F.col("_dec_clean")
+    staged = staged.withColumn("_dec_obj", F.when(clean, F.lit(True)).otherwise(_is_object(text)))
+    obj = F.col("_dec_obj")
+    staged = staged.select(
+        "*", *[F.when(clean, full[n]).otherwise(F.when(obj, _one_field(text, n))).alias(f"_dec_{n}") for n in _FIELDS]
+    )
+    ts = F.col("_dec_timestamp")
     reason = (
-        F.when(empty, "empty")
-        .when(~utf8, "not_utf8")
-        .when(~is_obj, "not_json")
+        F.when(F.col("_dec_empty"), "empty")
+        .when(~F.col("_dec_utf8"), "not_utf8")
+        .when(~obj, "not_json")
         .when(ts.isNull(), "no_timestamp")
         .when(~((ts >= F.lit(0.0)) & (ts < F.lit(float(MAX_EPOCH_MILLIS + 1)))), "bad_timestamp")
     )
-    ok = reason.isNull()
-    out = {"reason": reason, "ok": ok}
-    for n in _FIELDS:
-        v = raw[n]
+    staged = staged.withColumn("reason", reason).withColumn("ok", F.col("reason").isNull())
+    ok = F.col("ok")
+    outputs = []
+    for n in wanted:
+        raw = F.col(f"_dec_{n}")
         if n == "timestamp":
-            typed = F.floor(v).cast("long")
+            typed = F.floor(raw).cast("long")
         elif n in _INTEGRAL:
             integral = (
-                v.isNotNull()
-                & ~F.isnan(v)
-                & (F.floor(v) == v)
-                & (v >= F.lit(-2147483648.0))
-                & (v <= F.lit(2147483647.0))
+                raw.isNotNull()
+                & ~F.isnan(raw)
+                & (F.floor(raw) == raw)
+                & (raw >= F.lit(-2147483648.0))
+                & (raw <= F.lit(2147483647.0))
             )
-            typed = F.when(integral, v).cast("int")
+            typed = F.when(integral, raw).cast("int")
         else:
-            typed = v
-        out[n] = F.when(ok, typed)
-    return out
-
-
-def decode_records(df: DataFrame, value: str = "value", fields: list[str] | None = None) -> DataFrame:
-    """Add ``reason``, ``ok`` and the decoded fields to a frame of topic records.
-
-    The frame must not already carry columns with the decoded field names.
-    """
-    cols = decode_columns(F.col(value))
-    wanted = fields if fields is not None else _FIELDS
-    return df.select(
-        "*", cols["reason"].alias("reason"), cols["ok"].alias("ok"), *[cols[n].alias(n) for n in wanted]
-    )
+            typed = raw
+        outputs.append(F.when(ok, typed).alias(n))
+    helper = [c for c in staged.columns if c.startswith("_dec_")]
+    return staged.select("*", *outputs).drop(*helper)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.codec import decode_columns
+from ..functions.codec import decode_frame
 from ..functions.timefn import minute_start_millis
 from ..sources.schemas import EVENT_FIELDS, SERVED_COLUMNS
 
@@ -17,16 +17,8 @@ def decode_topic(records: DataFrame) -> DataFrame:
 
     Works on batch and streaming frames alike (native expressions only).
     """
-    cols = decode_columns(F.col("value"))
-    return records.select(
-        "partition",
-        "offset",
-        F.col("timestamp").alias("broker_time"),
-        "value",
-        cols["reason"].alias("reason"),
-        cols["ok"].alias("ok"),
-        *[cols[n].alias(n) for n in FIELD_NAMES],
-    )
+    base = records.select("partition", "offset", F.col("timestamp").alias("broker_time"), "value")
+    return decode_frame(base, "value")
 
 
 def served_rows(decoded: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.codec import decode_columns
+from ..functions.codec import decode_frame
 from ..functions.geo import finite, haversine_m
 from ..functions.timefn import hour_of, instant_seconds, minute_of, second_of
 from ..operators import publish as pub
@@ -298,9 +298,8 @@ WRITE_PING_TABLE_SQL = "SELECT * FROM gps_pings"
 
 def decoded_messages(spark: SparkSession, sink: str) -> DataFrame:
     """Read a folder of published JSON lines back into typed message fields."""
-    raw = spark.read.text(sink)
-    cols = decode_columns(F.col("value").cast("binary"))
-    return raw.select(*[cols[name].alias(name) for name, _ in EVENT_FIELDS])
+    raw = spark.read.text(sink).select(F.col("value").cast("binary").alias("value"))
+    return decode_frame(raw, "value").select(*[name for name, _ in EVENT_FIELDS])
 
 
 def publish_minute(spark: SparkSession, folder: str, sink: str | None = None) -> DataFrame:
