@@ -6,8 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.oracle import assert_same_rows, duck
-from tests.reference_decoder import FIELDS, decode
+from tests.duck_compare import assert_same_rows, duck
+from tests.plain_decoder import FIELDS, decode
 from tripstream.functions.codec import decode_frame
 from tripstream.plans import message_reports, streaming_jobs
 from tripstream.session import run_dir

@@ -1,4 +1,4 @@
-"""Ping-table slices, reports and publishing against reference SQL, plus hand-built publishing cases."""
+"""Ping-table slices, reports and publishing against DuckDB statements, plus hand-built publishing cases."""
 
 import datetime as dt
 import json
@@ -6,7 +6,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from tests.oracle import assert_same_rows, duck
+from tests.duck_compare import assert_same_rows, duck
 from tripstream.functions.codec import decode_frame
 from tripstream.operators import publish as pub
 from tripstream.operators import slices

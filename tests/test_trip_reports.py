@@ -1,8 +1,8 @@
-"""Trip reports against their reference SQL, on the small and the irregular tables."""
+"""Trip reports against their DuckDB statements, on the small and the irregular tables."""
 
 import pytest
 
-from tests.oracle import assert_same_rows, duck
+from tests.duck_compare import assert_same_rows, duck
 from tripstream.plans import estimates, graphs, streaming_jobs, trajectories, trip_reports
 
 TRIP_REPORTS = [

@@ -49,8 +49,12 @@ def month_bounds(month_start: dt.date) -> tuple[Column, Column]:
 
 
 def zone_boroughs(zones: DataFrame) -> DataFrame:
-    """``LocationID -> borough``, one row per id (features sharing an id share a borough)."""
-    return zones.groupBy("LocationID").agg(F.first("borough").alias("borough"))
+    """``LocationID -> borough``, one row per id.
+
+    Features sharing an id are meant to share a borough; where they do not,
+    the smallest name is taken so the result is deterministic.
+    """
+    return zones.groupBy("LocationID").agg(F.min("borough").alias("borough"))
 
 
 def known_zone_ids(zones: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Trips are de-duplicated by ``trip_id`` wherever a report counts trips, since
 re-delivered records are identical copies.  Durations are floored drop-off
 minus floored pickup epoch seconds, with wall-clock times read as UTC.  The
 ``*_SQL`` constants state each result in DuckDB SQL over the same tables and
-serve as reference checks.
+serve as cross-checks in the tests.
 """
 
 from __future__ import annotations
