@@ -62,7 +62,8 @@ def with_containing_features(points: DataFrame, zones: DataFrame, x: str = "lon"
     row key is needed.  Points with a NULL, NaN or infinite coordinate match
     nothing.
     """
-    index = bounded_broadcast(band_index(zones), max_rows=500_000)
+    edges_per_row = F.aggregate(F.transform("candidates", lambda c: F.size(c["edges"])), F.lit(0), lambda a, b: a + b)
+    index = bounded_broadcast(band_index(zones), max_rows=1_000_000, weight=edges_per_row, max_weight=4_000_000)
     located = points.withColumn("_band", F.floor(F.col(y) / BAND)).withColumn("_cell", F.floor(F.col(x) / CELL))
     joined = located.join(
         index, (F.col("_band") == F.col("band")) & (F.col("_cell") == F.col("cell_x")), "left"
