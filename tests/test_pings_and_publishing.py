@@ -91,3 +91,15 @@ def test_json_round_trip_keeps_every_field(spark):
     back = decode_frame(msgs.select(F.col("value").cast("binary").alias("value"))).first()
     assert back["timestamp"] == pub.day_start_millis(dt.date(2026, 3, 13)) + (21 * 3600 + 41 * 60) * 1000
     assert (back["lat"], back["lon"], back["vendor_id"], back["day_of_week"]) == (40.7, -73.9, 1, 6)
+
+
+def test_sequence_gaps_on_hand_made_trips(spark, tmp_path):
+    # Made-up trips: 1 has two holes, 2 and 4 none, 3 one long hole; trip 1 repeats two rows.
+    rows = []
+    for trip_id, seqs in [(1, [0, 1, 2, 5, 6, 9]), (2, [3, 4, 5]), (3, [0, 10]), (4, [7])]:
+        rows += [ping(trip_id, s, 21, 0, 0, 1) for s in seqs]
+    folder = tmp_path / "tables"
+    spark.createDataFrame(rows + rows[:2], PING_SCHEMA).write.parquet(str(folder / "gps_pings.parquet"))
+    gaps = sorted(tuple(r) for r in ping_reports.ping_sequence_gaps(spark, str(folder)).collect())
+    assert gaps == [(1, 3, 2), (1, 7, 2), (3, 1, 9)]
+    assert_same_rows(ping_reports.ping_sequence_gaps(spark, str(folder)), duck(str(folder)), ping_reports.PING_SEQUENCE_GAPS_SQL)

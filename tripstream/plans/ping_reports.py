@@ -191,13 +191,25 @@ FROM a JOIN s USING (trip_id) JOIN e USING (trip_id)
 
 
 def ping_sequence_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """Runs of missing offsets between each trip's first and last stored second."""
+    """Runs of missing offsets between each trip's first and last stored second.
+
+    A gap starts after an offset whose successor is missing (and that is not
+    the trip's last) and ends before an offset whose predecessor is missing
+    (and that is not the trip's first).  Both are found with anti-joins on
+    ``(trip_id, seq)``; only the gap boundaries, never a trip's full set of
+    rows, are ranked to pair each start with its end.
+    """
     seqs = _pings(spark, folder).select("trip_id", "seq").distinct()
-    w = Window.partitionBy("trip_id").orderBy("seq")
-    return (
-        seqs.select("trip_id", "seq", F.lag("seq").over(w).alias("prev"))
-        .where(F.col("seq") - F.col("prev") > 1)
-        .select("trip_id", (F.col("prev") + 1).alias("gap_start"), (F.col("seq") - F.col("prev") - 1).alias("gap_length"))
+    span = seqs.groupBy("trip_id").agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"))
+    after = seqs.select("trip_id", (F.col("seq") + 1).alias("seq"))
+    before = seqs.select("trip_id", (F.col("seq") - 1).alias("seq"))
+    starts = after.join(seqs, ["trip_id", "seq"], "left_anti").join(span, "trip_id").where(F.col("seq") <= F.col("hi"))
+    ends = before.join(seqs, ["trip_id", "seq"], "left_anti").join(span, "trip_id").where(F.col("seq") >= F.col("lo"))
+    order = Window.partitionBy("trip_id").orderBy("seq")
+    starts = starts.select("trip_id", F.col("seq").alias("gap_start"), F.row_number().over(order).alias("k"))
+    ends = ends.select("trip_id", F.col("seq").alias("gap_end"), F.row_number().over(order).alias("k"))
+    return starts.join(ends, ["trip_id", "k"]).select(
+        "trip_id", "gap_start", (F.col("gap_end") - F.col("gap_start") + 1).alias("gap_length")
     )
 
 
