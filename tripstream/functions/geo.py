@@ -80,6 +80,15 @@ def outline_area(outline) -> Column:
     return F.aggregate(F.transform(outline, poly_area), F.lit(0.0), lambda a, x: a + x)
 
 
+def interpolate_position(start, end, fraction) -> Column:
+    """The point at ``fraction`` of the straight line from ``start`` to ``end`` (constant speed).
+
+    ``start`` and ``end`` are coordinates of one axis; NULL if either is NULL.
+    """
+    start, end, fraction = (_col(c) for c in (start, end, fraction))
+    return start + fraction * (end - start)
+
+
 def haversine_m(lon1, lat1, lon2, lat2) -> Column:
     """Great-circle distance in metres on a sphere of radius 6371008.8 m."""
     lon1, lat1, lon2, lat2 = (_col(c) for c in (lon1, lat1, lon2, lat2))

@@ -76,9 +76,19 @@ def instant_seconds(ts) -> Column:
 
 
 def instant_millis(ts) -> Column:
+    """Epoch milliseconds of an instant."""
     return F.unix_millis(_col(ts))
 
 
+def epoch_millis(ts) -> Column:
+    return instant_millis(ts)
+
+
+def ping_timestamp(start_seconds, seq) -> Column:
+    """The instant ``seq`` whole seconds after a pickup floored to the second."""
+    return F.timestamp_seconds(_col(start_seconds) + _col(seq))
+
+
 def minute_start_millis(millis) -> Column:
     """Epoch milliseconds floored to the start of their minute."""
     m = _col(millis)

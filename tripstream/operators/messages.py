@@ -23,7 +23,12 @@ def decode_topic(records: DataFrame) -> DataFrame:
 
 def served_rows(decoded: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Usable records projected to the six served columns (plus any ``keep`` columns)."""
-    return decoded.where(F.col("ok")).select(*(keep or []), *SERVED_COLUMNS)
+    return project_served(decoded.where(F.col("ok")), keep)
+
+
+def project_served(events: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The six served columns; ``vendor_id`` and ``day_of_week`` are not served."""
+    return events.select(*(keep or []), *SERVED_COLUMNS)
 
 
 def with_minute(df: DataFrame, col: str = "timestamp") -> DataFrame:
