@@ -14,8 +14,10 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and intermediate tables.
 
-    It is the folder named by ``spark.checkpoint.dir``.  Only when the session
-    names none (a local session) is a fresh local folder created and set.
+    It is the folder named by ``spark.checkpoint.dir``.  Only a local session
+    that names none gets a fresh local folder; a cluster session without a
+    shared folder is an error, since a lost executor's output must stay
+    readable by the others.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -23,6 +25,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder on shared storage")
         configured = tempfile.mkdtemp(prefix="tripstream-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
