@@ -120,3 +120,14 @@ def test_stratified_sample_sizes_are_exact(spark, odd):
     for r in rows:
         got[r["borough"]] = got.get(r["borough"], 0) + 1
     assert got == {b: math.ceil(0.01 * n) for b, n in population}
+
+
+@pytest.mark.parametrize("name", ["trip_quality_report", "od_matrix", "trips_in_progress", "od_median_duration"])
+def test_results_do_not_depend_on_session_time_zone(spark, small, name):
+    sql = getattr(trip_reports, name.upper() + "_SQL")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same_rows(getattr(trip_reports, name)(spark, small), duck(small), sql, abs_tol=1e-6)
+        assert_same_rows(trajectories.enrich_trips(spark, small), duck(small), trajectories.ENRICH_TRIPS_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

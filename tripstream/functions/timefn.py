@@ -26,18 +26,34 @@ def floor_div(a, b: int) -> Column:
     return F.call_function("div", a - F.pmod(a, F.lit(b)), F.lit(b))
 
 
-def _epoch_ntz() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def wall_epoch_seconds(ts) -> Column:
+    """Epoch seconds of a wall-clock timestamp read as UTC, floored.
+
+    Built from the calendar date and the time-of-day fields, which do not
+    depend on the session time zone (a plain timestamp difference would apply
+    the session zone's clock changes).
+    """
+    ts = _col(ts)
+    day = F.unix_date(F.to_date(ts)).cast("long")
+    return day * SECONDS_PER_DAY + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
 
 
 def wall_epoch_micros(ts) -> Column:
     """Microseconds since the epoch of a wall-clock timestamp read as UTC."""
-    return F.timestamp_diff("MICROSECOND", _epoch_ntz(), _col(ts))
-
-
-def wall_epoch_seconds(ts) -> Column:
-    """Epoch seconds of a wall-clock timestamp read as UTC, floored."""
-    return floor_div(wall_epoch_micros(ts), 1_000_000)
+    ts = _col(ts)
+    micros_in_minute = (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+    return (wall_epoch_seconds(ts) - F.second(ts)) * 1_000_000 + micros_in_minute
+
+
+def wall_clock_from_epoch_seconds(secs) -> Column:
+    """The wall-clock timestamp (read as UTC) of whole epoch seconds."""
+    secs = _col(secs)
+    day = F.date_from_unix_date(floor_div(secs, SECONDS_PER_DAY).cast("int"))
+    sod = F.pmod(secs, F.lit(SECONDS_PER_DAY))
+    return F.make_timestamp_ntz(
+        F.year(day), F.month(day), F.dayofmonth(day),
+        floor_div(sod, 3600).cast("int"), F.pmod(floor_div(sod, 60), F.lit(60)).cast("int"), F.pmod(sod, F.lit(60)).cast("int"),
+    )
 
 
 def duration_seconds(start, end) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.codec import decode_frame
-from ..functions.timefn import minute_start_millis
+from ..functions.timefn import floor_div, minute_start_millis
 from ..sources.schemas import EVENT_FIELDS, SERVED_COLUMNS
 
 FIELD_NAMES = [name for name, _ in EVENT_FIELDS]
@@ -37,4 +37,4 @@ def with_minute(df: DataFrame, col: str = "timestamp") -> DataFrame:
 
 def event_date(col: str = "timestamp") -> F.Column:
     """UTC calendar date of an epoch-millisecond time, used to partition the served table."""
-    return F.to_date(F.timestamp_millis(F.col(col)))
+    return F.date_from_unix_date(floor_div(F.col(col), 86_400_000).cast("int"))

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.timefn import floor_div, wall_epoch_micros
+from ..functions.timefn import floor_div, wall_clock_from_epoch_seconds, wall_epoch_micros
 from ..operators.joins import bounded_broadcast
 from ..operators.trips import (
     distinct_trips,
@@ -392,11 +392,10 @@ def trips_in_progress(spark: SparkSession, folder: str, month: dt.date = MONTH)
     n_minutes = (hi_us - lo_us) // 60_000_000
     grid = spark.range(n_minutes).select((F.lit(lo_us) + F.col("id") * 60_000_000).alias("m"))
     running = Window.orderBy("m").rowsBetween(Window.unboundedPreceding, 0)
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return (
         grid.join(deltas, "m", "left")
         .select(
-            F.timestamp_add("SECOND", F.call_function("div", F.col("m"), F.lit(1_000_000)), epoch).alias("minute_start"),
+            wall_clock_from_epoch_seconds(F.call_function("div", F.col("m"), F.lit(1_000_000))).alias("minute_start"),
             F.sum(F.coalesce("delta", F.lit(0))).over(running).cast("long").alias("n_active"),
         )
     )
