@@ -60,12 +60,15 @@ def write_pings(pings: DataFrame, path: str) -> None:
 
     Each task sorts its own rows by (weekday, hour, minute) before writing,
     without a shuffle, so the Parquet row-group statistics let a minute
-    slice skip most row groups of its weekday folder.
+    slice skip most row groups of its weekday folder.  Row groups are kept
+    small (16 MB) so pruning is fine-grained and each open writer holds
+    little memory.
     """
     (
         pings.select(*PING_COLUMNS)
         .sortWithinPartitions("day_of_week", "hour", "minute", "second")
         .write.mode("overwrite")
+        .option("parquet.block.size", 16 * 1024 * 1024)
         .partitionBy("day_of_week")
         .parquet(path)
     )
