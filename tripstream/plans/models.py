@@ -186,8 +186,13 @@ def eta_model(spark: SparkSession, folder: str, min_trips: int = 5) -> DataFrame
         per_value = train.groupBy(*key, "actual_s").agg(F.count(F.lit(1)).alias("c"))
         med = order_statistics(per_value, key, "actual_s", "c", {"m": (1, 2)}).where(F.col("n_trips") >= (min_trips if key else 1))
         med = med.select(*key, F.col("m").alias(f"m{i}"))
-        test = test.join(med, key, "left") if key else test.join(F.broadcast(med), how="left")
-        estimate = F.col(f"m{i}") if estimate is None else F.coalesce(estimate, F.col(f"m{i}"))
+        if key:
+            test = test.join(med, key, "left")
+            level = F.col(f"m{i}")
+        else:
+            overall = med.first()
+            level = F.lit(overall[f"m{i}"] if overall else None).cast("long")
+        estimate = level if estimate is None else F.coalesce(estimate, level)
     return test.select("trip_id", "PULocationID", "DOLocationID", "dow", "hour", "actual_s", estimate.cast("long").alias("estimated_s"))
 
 
