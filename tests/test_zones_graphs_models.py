@@ -173,3 +173,28 @@ def test_models_produce_held_out_predictions(spark, small):
     assert forecast and all(r["forecast_trips"] > 0 for r in forecast)
     scores = models.trip_anomaly_scores(spark, small).collect()
     assert scores and all(r["score"] >= 0 for r in scores)
+
+
+def test_arrival_estimates_beat_the_overall_median(spark, medium):
+    rows = models.eta_model(spark, medium).collect()
+    actual = np.array([r["actual_s"] for r in rows], dtype=float)
+    estimate = np.array([r["estimated_s"] for r in rows], dtype=float)
+    overall = np.median(actual)
+    assert np.abs(actual - estimate).mean() < np.abs(actual - overall).mean()
+
+
+def test_tip_model_is_no_worse_than_the_majority_guess(spark, medium):
+    rows = models.tip_classifier(spark, medium).collect()
+    tipped = np.array([r["tipped"] for r in rows])
+    predicted = np.array([r["predicted"] for r in rows])
+    majority = max(tipped.mean(), 1 - tipped.mean())
+    assert (tipped == predicted).mean() >= majority - 0.02
+
+
+def test_absurd_distances_score_high(spark, medium):
+    scores = {r["trip_id"]: r["score"] for r in models.trip_anomaly_scores(spark, medium).collect()}
+    absurd = duckdb.sql(
+        f"SELECT DISTINCT trip_id FROM '{medium}/trip_records.parquet' WHERE trip_distance >= 1000 AND tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL AND fare_amount IS NOT NULL"
+    ).fetchall()
+    for (trip_id,) in absurd:
+        assert scores[trip_id] > 3.0

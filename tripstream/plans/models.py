@@ -227,30 +227,44 @@ def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def trip_anomaly_scores(spark: SparkSession, folder: str, accuracy: int = 1000) -> DataFrame:
-    """Robust per-trip anomaly score from distance, duration, fare and route.
-
-    For each zone pair, the median and median absolute deviation of
-    log distance, log duration and log fare-per-mile come from approximate
-    quantile sketches; a trip's score is its largest absolute robust z-score,
-    with a fixed penalty when the route (zone pair) is rare.
+def trip_anomaly_scores(spark: SparkSession, folder: str, accuracy: int = 1000, min_route_trips: int = 10) -> DataFrame:
+    """Robust per-trip anomaly score from distance, duration, fare, speed and route.
+
+    Each feature (log scale) is compared with its median and median absolute
+    deviation, taken from approximate quantile sketches: per zone pair when
+    the pair has at least ``min_route_trips`` trips, else over all trips.
+    Implied speed is always compared with all trips.  The score is the
+    largest absolute robust z-score, at least 3 for a rare route.
     """
     t = with_duration(
         distinct_trips(_trips(spark, folder), ["PULocationID", "DOLocationID", "trip_distance", "fare_amount", "tpep_pickup_datetime", "tpep_dropoff_datetime"])
     ).where(F.col("d").isNotNull() & F.col("trip_distance").isNotNull() & F.col("fare_amount").isNotNull())
+    hours = F.greatest(F.col("d").cast("double"), F.lit(1.0)) / 3600.0
     feats = {
         "distance": F.log1p(F.greatest(F.col("trip_distance"), F.lit(0.0))),
         "duration": F.log1p(F.greatest(F.col("d").cast("double"), F.lit(0.0))),
         "fare": F.log1p(F.greatest(F.col("fare_amount"), F.lit(0.0))),
+        "speed": F.log1p(F.greatest(F.col("trip_distance"), F.lit(0.0)) / hours),
     }
+    routed = ["distance", "duration", "fare"]
     x = t.select("trip_id", "PULocationID", "DOLocationID", *[v.alias(k) for k, v in feats.items()])
+    overall_med = x.agg(*[F.percentile_approx(k, 0.5, accuracy).alias(k) for k in feats]).first()
+    overall_mad = x.agg(*[F.percentile_approx(F.abs(F.col(k) - F.lit(overall_med[k])), 0.5, accuracy).alias(k) for k in feats]).first()
     key = ["PULocationID", "DOLocationID"]
-    med = x.groupBy(*key).agg(F.count(F.lit(1)).alias("route_trips"), *[F.percentile_approx(k, 0.5, accuracy).alias(f"{k}_med") for k in feats])
-    dev = x.join(med, key).select("*", *[F.abs(F.col(k) - F.col(f"{k}_med")).alias(f"{k}_dev") for k in feats])
-    mad = dev.groupBy(*key).agg(*[F.percentile_approx(f"{k}_dev", 0.5, accuracy).alias(f"{k}_mad") for k in feats])
-    scored = dev.join(mad, key).select(
-        "trip_id", "PULocationID", "DOLocationID", "route_trips",
-        *[(F.col(f"{k}_dev") / (1.4826 * F.greatest(F.col(f"{k}_mad"), F.lit(0.05)))).alias(f"z_{k}") for k in feats],
-    )
+    med = x.groupBy(*key).agg(F.count(F.lit(1)).alias("route_trips"), *[F.percentile_approx(k, 0.5, accuracy).alias(f"{k}_med") for k in routed])
+    dev = x.join(med, key, "left").select("*", *[F.abs(F.col(k) - F.col(f"{k}_med")).alias(f"{k}_dev") for k in routed])
+    mad = dev.groupBy(*key).agg(*[F.percentile_approx(f"{k}_dev", 0.5, accuracy).alias(f"{k}_mad") for k in routed])
+    scored = dev.join(mad, key, "left")
+    busy = F.col("route_trips") >= min_route_trips
+
+    def z(k):
+        if k in routed:
+            centre = F.when(busy, F.col(f"{k}_med")).otherwise(F.lit(overall_med[k]))
+            spread = F.when(busy, F.col(f"{k}_mad")).otherwise(F.lit(overall_mad[k]))
+        else:
+            centre, spread = F.lit(overall_med[k]), F.lit(overall_mad[k])
+        return (F.abs(F.col(k) - centre) / (1.4826 * F.greatest(spread, F.lit(0.05)))).alias(f"z_{k}")
+
+    out = scored.select("trip_id", "PULocationID", "DOLocationID", "route_trips", *[z(k) for k in feats])
     rare = F.when(F.col("route_trips") < 3, F.lit(3.0)).otherwise(F.lit(0.0))
-    return scored.withColumn("score", F.greatest(*[F.col(f"z_{k}") for k in feats], rare))
+    return out.withColumn("score", F.greatest(*[F.col(f"z_{k}") for k in feats], rare))
