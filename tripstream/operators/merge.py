@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import local_path
+from ..session import list_names
 
 
 def upsert(current: DataFrame | None, delivery: DataFrame, key: list[str]) -> DataFrame:
@@ -21,16 +19,13 @@ def upsert(current: DataFrame | None, delivery: DataFrame, key: list[str]) -> Da
     return current.join(fresh.select(*key), key, "left_anti").unionByName(fresh)
 
 
-def _versions(path: str) -> list[int]:
-    folder = local_path(path)
-    if not os.path.isdir(folder):
-        return []
-    return sorted(int(n[2:]) for n in os.listdir(folder) if n.startswith("v=") and n[2:].isdigit())
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    return sorted(int(n[2:]) for n in list_names(spark, path) if n.startswith("v=") and n[2:].isdigit())
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
     """The newest snapshot of a keyed table, or None when it has none yet."""
-    versions = _versions(path)
+    versions = _versions(spark, path)
     if not versions:
         return None
     return spark.read.parquet(f"{path}/v={versions[-1]}")
@@ -42,7 +37,7 @@ def merge_into(spark: SparkSession, path: str, delivery: DataFrame, key: list[st
     The new snapshot is written beside the old one, so readers never see a
     half-written table and a failed merge leaves the previous version intact.
     """
-    versions = _versions(path)
+    versions = _versions(spark, path)
     current = read_latest(spark, path)
     nxt = (versions[-1] + 1) if versions else 1
     upsert(current, delivery.select(*(current.columns if current is not None else delivery.columns)), key).write.mode(

@@ -38,11 +38,6 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{base}/{purpose}-{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used by Python file APIs."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def table(folder: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside a table folder."""
     return os.path.join(folder, f"{name}.parquet")
@@ -58,5 +53,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` names a single file on any Hadoop-supported file system."""
+    p, fs = _hadoop_path(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under a folder (empty when it does not exist)."""
+    p, fs = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p)]

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.geo import parse_geojson_outline
+from ..session import is_file
 from .schemas import (
     MESSAGE_SCHEMA,
     PING_COLUMNS,
@@ -87,9 +86,8 @@ def file_stream(spark: SparkSession, path: str, schema, fmt: str = "parquet", ma
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if os.path.isfile(local):
-        folder, name = os.path.split(path.rstrip("/"))
+    if is_file(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).load(folder)
     return reader.load(path)
 
