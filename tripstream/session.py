@@ -71,3 +71,8 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def has_files(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists and holds at least one entry."""
+    return bool(list_names(spark, path))

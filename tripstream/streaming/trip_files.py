@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.timefn import duration_seconds
 from ..operators.trips import month_bounds
+from ..session import list_names
 from ..sources.schemas import TRIP_SCHEMA
 from ..sources.tables import file_stream
 
@@ -63,12 +64,10 @@ def start_trip_loader(
             F.col("tpep_dropoff_datetime").alias("dropoff_datetime"),
             "PULocationID", "DOLocationID", "fare_amount", "tip_amount", "duration_seconds",
         ).dropDuplicates(["trip_id"])
-        try:
+        earlier = [n for n in list_names(spark, clean_path) if n.startswith("batch_id=") and n != f"batch_id={batch_id}"]
+        if earlier:
             existing = spark.read.parquet(clean_path).where(F.col("batch_id") != batch_id).select("trip_id")
             clean = clean.join(existing, "trip_id", "left_anti")
-        except Exception as missing:
-            if "PATH_NOT_FOUND" not in str(missing) and "UNABLE_TO_INFER_SCHEMA" not in str(missing):
-                raise
         clean.write.mode("overwrite").parquet(f"{clean_path}/batch_id={batch_id}")
         checked.where(F.col("reason").isNotNull()).drop("duration_seconds").write.mode("overwrite").parquet(
             f"{quarantine_path}/batch_id={batch_id}"
