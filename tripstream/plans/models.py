@@ -8,7 +8,7 @@ results such as a 3x3 system or eight cluster centres reach the driver.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.randomfn import uniform
 from ..operators.trips import distinct_trips, with_duration
-from ..session import cut_lineage, table
+from ..session import cut_lineage, run_dir, table
 from ..sources import tables
 from .trip_reports import order_statistics
 
@@ -150,8 +150,12 @@ def tip_classifier(spark: SparkSession, folder: str) -> DataFrame:
             LogisticRegression(maxIter=50, regParam=0.01),
         ]
     )
-    model = pipe.fit(t.where(~F.col("test")))
-    scored = model.transform(t.where(F.col("test")))
+    # The fitted pipeline is stored in the shared folder and read back: the
+    # stored model is what a scoring job would load, and it carries no
+    # training summary tied to this session.
+    path = run_dir(spark, "tip-model")
+    pipe.fit(t.where(~F.col("test"))).write().overwrite().save(path)
+    scored = PipelineModel.load(path).transform(t.where(F.col("test")))
     return scored.select(
         "trip_id",
         (F.col("label") > 0).alias("tipped"),
