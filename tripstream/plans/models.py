@@ -7,19 +7,21 @@ results such as a 3x3 system or eight cluster centres reach the driver.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.randomfn import uniform
-from ..operators.trips import distinct_trips, with_duration
+from ..operators.trips import distinct_trips, month_bounds, with_duration
 from ..session import cut_lineage, run_dir, table
 from ..sources import tables
-from .trip_reports import order_statistics
+from .trip_reports import MONTH, order_statistics
 
 HOLDOUT_SEED = 7
 
@@ -209,17 +211,12 @@ def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     t = distinct_trips(_trips(spark, folder), ["PULocationID", "tpep_pickup_datetime"]).where(
         F.col("PULocationID").isNotNull() & F.col("tpep_pickup_datetime").isNotNull()
     )
-    from .trip_reports import MONTH
-    from ..operators.trips import month_bounds
-
     lo, hi = month_bounds(MONTH)
     t = t.where((F.col("tpep_pickup_datetime") >= lo) & (F.col("tpep_pickup_datetime") < hi))
     day = F.to_date("tpep_pickup_datetime")
     last = t.agg(F.max(day).alias("last")).first()["last"]
     if last is None:
         return spark.createDataFrame([], "PULocationID int, forecast_date date, hour int, forecast_trips double")
-    import datetime as dt
-
     target = last + dt.timedelta(days=1)
     weekday = target.isoweekday() % 7 + 1
     first = t.agg(F.min(day)).first()[0]

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.timefn import floor_div, wall_clock_from_epoch_seconds, wall_epoch_micros
+from ..functions.timefn import wall_clock_from_epoch_seconds
 from ..operators.joins import bounded_broadcast
 from ..operators.trips import (
     distinct_trips,

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ..functions.geo import outline_area, parse_geojson_outline, ring_signed_area2
 from ..functions.timefn import floor_to_hour
-from ..functions.geo import finite
 from ..operators.enrich import zone_features
 from ..operators.joins import bounded_broadcast
 from ..operators.spatial import with_containing_features
