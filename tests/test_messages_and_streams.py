@@ -1,5 +1,7 @@
 """Topic decoding against a plain-Python decoder, topic reports, and the streaming jobs."""
 
+import datetime as dt
+import json
 import math
 
 import pyarrow.parquet as pq
@@ -12,6 +14,7 @@ from tripstream.functions.codec import decode_frame
 from tripstream.plans import message_reports, streaming_jobs
 from tripstream.session import run_dir
 from tripstream.sources import tables
+from tripstream.sources.schemas import MESSAGE_SCHEMA
 from tripstream.streaming import ingest as ing
 
 
@@ -149,3 +152,30 @@ def test_query_served_counts_box(spark, small):
             m = e[2] - e[2] % 60000
             exp[m] = exp.get(m, 0) + 1
     assert got == exp
+
+
+def _record(offset, event_ms, broker):
+    value = json.dumps({"vendor_id": 1, "timestamp": event_ms, "lat": 40.7, "lon": -73.9, "fare_amount": 5.0}).encode()
+    return ("vehicle_positions", 0, offset, dt.datetime.fromtimestamp(broker, dt.timezone.utc), 0, None, value)
+
+
+def test_watermark_drops_records_later_than_the_delay(spark):
+    base = 1_773_000_000  # seconds; any minute-aligned instant works
+    base -= base % 60
+    # Made-up records: step 1 moves the watermark to base+3 min, step 2 brings one record
+    # behind it (dropped) and one ahead of it, step 3 moves the watermark past both minutes.
+    steps = [
+        [_record(0, (base + 30) * 1000, base + 40), _record(1, (base + 300) * 1000, base + 310)],
+        [_record(2, (base + 60) * 1000, base + 320), _record(3, (base + 270) * 1000, base + 330)],
+        [_record(4, (base + 1200) * 1000, base + 1210)],
+    ]
+    landing, out, ckpt = run_dir(spark, "landing"), run_dir(spark, "windowed"), run_dir(spark, "ckpt")
+    for i, rows in enumerate(steps):
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{landing}/step={i}")
+        ing.start_windowed_counts(ing.read_event_stream(spark, landing), out, ckpt).awaitTermination()
+    got = {r["minute_start"]: r["n_events"] for r in spark.read.parquet(out).collect()}
+
+    def minute(s):
+        return (base + s) // 60 * 60 * 1000
+
+    assert got == {minute(0): 1, minute(270): 1, minute(300): 1}
