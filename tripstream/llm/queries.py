@@ -6,7 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstream.llm import benchmark_leaks as leaks
-from tripstream.llm import mixing, quality, sharding, simhash, url_lists
+from tripstream.llm import (
+    chunk_dedup,
+    language_model,
+    license_scan,
+    mixing,
+    quality,
+    sharding,
+    simhash,
+    suffix_dedup,
+    url_lists,
+)
 from tripstream.llm.common import read_table
 
 URL_RULES = {
@@ -61,3 +71,28 @@ def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     found = leaks.find_leaks(docs, read_table(spark, folder, "benchmark"), F.struct("doc_id"))
     return found.select("key.doc_id", "item_id", "covered", "consistent")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a word model of the training documents."""
+    return language_model.score_texts(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def first_occurrences(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document that are left once text of earlier documents is removed."""
+    cut = suffix_dedup.without_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, s: total + s["end"] - s["start"])
+    return cut.select(
+        "doc_id", (F.octet_length("kept") + removed).cast("long").alias("n_bytes"), removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that an earlier document has too."""
+    return chunk_dedup.repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in documents, with matched coverage and place."""
+    return license_scan.find_licenses(read_table(spark, folder, "documents").select("doc_id", "text"))
