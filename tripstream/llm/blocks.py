@@ -1,6 +1,6 @@
 """Documents packed into blocks, and questions from blocks to the whole corpus.
 
-A block holds a few megabytes of text, so work on it can be vectorised.  To
+A block holds about two megabytes of text, so work on it can be vectorised.  To
 ask what the corpus knows about its keys (hashes of words, of text pieces), a
 block sends each distinct key once.  Keys are grouped by their leading bits,
 summed over all blocks, and the sums return to the blocks in key order.
@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from tripstream.llm.common import stored
 
-BLOCK_BYTES = 4_000_000
+# With two megabytes, arrays of eight bytes for each byte of text are small enough for memory to be reused.
+BLOCK_BYTES = 2_000_000
 # Keys have 56 bits: the chance that two of a billion distinct ones meet is one in a hundred million each.
 KEY_BITS = 56
 # Text whose keys meet in one group.
-GROUP_BYTES = 32_000_000
+GROUP_BYTES = 16_000_000
 
 
 def pack(docs: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from tripstream.llm.blocks import BLOCK_BYTES, answers, ask, byte_codes, pack, s
 LENGTH = 50
 ANCHOR = 24
 # Pieces of text that are sorted together, on average.
-SORTED_BYTES = 2_000_000
+SORTED_BYTES = 4_000_000
 NO_ID = (1 << 63) - 1
 RADIX = 0x9E3779B97F4A7C15
 # Anchors are found for so many bytes at once, which keeps the arrays in cache.
@@ -179,6 +179,15 @@ def repeated_starts(texts: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, np
     return piece[later], offset[later]
 
 
+def seen_earlier(texts: list[bytes], ids: np.ndarray) -> np.ndarray:
+    """Which pieces are the same as a piece of a smaller id, and so repeated from end to end."""
+    lowest: dict[bytes, int] = {}
+    repeated = np.zeros(len(texts), bool)
+    for i in np.argsort(ids, kind="stable").tolist():
+        repeated[i] = lowest.setdefault(texts[i], ids[i]) < ids[i]
+    return repeated
+
+
 def _spans(begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Overlapping and touching spans joined."""
     order = np.argsort(begin, kind="stable")
@@ -208,30 +217,23 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         first, last, key, doc = pieces(ends, text)
         keys, place = np.unique(key, return_inverse=True)
         shared = np.flatnonzero((answers(reply, 1)[:, 0] > 1)[place])
-        shared = shared[np.argsort(ids[doc[shared]], kind="stable")]
-        seen: dict[bytes, int] = {}
-        sent, settled = [], []
-        for i, a, b, d in zip(shared.tolist(), first[shared].tolist(), (last[shared] + LENGTH).tolist(), ids[doc[shared]].tolist(), strict=True):
-            if seen.setdefault(text[a:b], d) < d:
-                settled.append((a, b))
-            else:
-                sent.append(i)
-        sent = np.array(sent, np.int64)
+        stop = last + LENGTH
+        again = seen_earlier([text[a:b] for a, b in zip(first[shared].tolist(), stop[shared].tolist(), strict=True)], ids[doc[shared]])
+        settled, sent = shared[again], shared[~again]
         bucket = (key[sent] % np.uint64(buckets)).astype(np.int64)
         sent = sent[np.argsort(bucket, kind="stable")]
         bucket.sort()
         cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
         groups = np.split(sent, cuts[1:]) if len(cuts) else []
-        known = np.array(settled, np.int64).reshape(-1, 2)
         name = block["block"][0].as_py()
         return pa.table({
             "bucket": pa.array([*bucket[cuts].tolist(), name % buckets], pa.int64()),
             "block": pa.array([name] * (len(groups) + 1), pa.int64()),
             "ids": pa.array([*[ids[doc[g]].tobytes() for g in groups], b""], pa.binary()),
             "begins": pa.array([*[first[g].tobytes() for g in groups], b""], pa.binary()),
-            "lengths": pa.array([*[(last[g] + LENGTH - first[g]).tobytes() for g in groups], b""], pa.binary()),
-            "text": pa.array([*[b"".join(text[a:b] for a, b in zip(first[g], last[g] + LENGTH, strict=True)) for g in groups], b""], pa.binary()),
-            "spans": pa.array([*[b""] * len(groups), _spans(known[:, 0], known[:, 1]).tobytes()], pa.binary()),
+            "lengths": pa.array([*[(stop[g] - first[g]).tobytes() for g in groups], b""], pa.binary()),
+            "text": pa.array([*[b"".join(text[a:b] for a, b in zip(first[g].tolist(), stop[g].tolist(), strict=True)) for g in groups], b""], pa.binary()),
+            "spans": pa.array([*[b""] * len(groups), _spans(first[settled], stop[settled]).tobytes()], pa.binary()),
         })
 
     def compare(table: pa.Table) -> pa.Table:
@@ -241,11 +243,17 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         row = np.repeat(np.arange(len(table)), [len(x) for x in numbers("ids")])
         whole = b"".join(table["text"].to_pylist())
         stops = np.cumsum(lengths)
-        piece, offset = repeated_starts([whole[a:b] for a, b in zip(stops - lengths, stops, strict=True)], ids)
-        begin, owner = begins[piece] + offset, row[piece]
+        texts = [whole[a:b] for a, b in zip((stops - lengths).tolist(), stops.tolist(), strict=True)]
+        again = seen_earlier(texts, ids)
+        fresh = np.flatnonzero(~again)
+        piece, offset = repeated_starts([texts[i] for i in fresh.tolist()], ids[fresh])
+        piece = fresh[piece]
+        begin = np.concatenate([begins[piece] + offset, begins[again]])
+        end = np.concatenate([begins[piece] + offset + LENGTH, begins[again] + lengths[again]])
+        owner = np.concatenate([row[piece], row[again]])
         order = np.argsort(owner, kind="stable")
-        parts = np.split(begin[order], np.cumsum(np.bincount(owner, minlength=len(table)))[:-1])
-        spans = [s + _spans(b, b + LENGTH).tobytes() for s, b in zip(table["spans"].to_pylist(), parts, strict=True)]
+        parts = np.split(order, np.cumsum(np.bincount(owner, minlength=len(table)))[:-1])
+        spans = [s + _spans(begin[p], end[p]).tobytes() for s, p in zip(table["spans"].to_pylist(), parts, strict=True)]
         return pa.table({"block": table["block"], "spans": pa.array(spans, pa.binary())})
 
     def cut(block: pa.Table, found: pa.Table) -> pa.Table:
