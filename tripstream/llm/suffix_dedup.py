@@ -19,8 +19,9 @@ from tripstream.llm.blocks import BLOCK_BYTES, answers, ask, byte_codes, pack, s
 
 LENGTH = 50
 ANCHOR = 24
-# Pieces of text that are sorted together, on average.
-SORTED_BYTES = 4_000_000
+# Text whose shared pieces meet in one group, and the pieces of a group that are sorted at once.
+GROUP_BYTES = 4_000_000
+SORTED_BYTES = 1_000_000
 NO_ID = (1 << 63) - 1
 RADIX = 0x9E3779B97F4A7C15
 # Anchors are found for so many bytes at once, which keeps the arrays in cache.
@@ -88,20 +89,22 @@ def _words_at(text: np.ndarray, at: np.ndarray, skip: int) -> np.ndarray:
 
 def _direct_sort(text: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Suffixes in order of their first bytes, eight at a time among those still equal."""
-    tied = np.arange(len(at))
-    group = np.zeros(len(at), np.int64)
+    tied, group = np.arange(len(at)), np.zeros(len(at), np.int64)
     for skip in range(0, LENGTH, 8):
-        if not len(tied):
-            break
         word = _words_at(text, at[tied], skip)
-        order = np.lexsort((word, group[tied])) if skip else np.argsort(word, kind="stable")
+        order = np.argsort(word)
+        if skip:
+            # By group, then by word: ranks fit both into one number.
+            fresh = np.diff(word[order], prepend=~word[order[:1]]) != 0
+            rank = np.empty(len(word), np.int64)
+            rank[order] = np.cumsum(fresh)
+            order = np.argsort(group << 32 | rank)
         at[tied], word = at[tied][order], word[order]
-        held = group[tied]
-        starts = (np.diff(word, prepend=~word[:1]) != 0) | (np.diff(held, prepend=-1) != 0)
-        head = np.maximum.accumulate(np.where(starts, tied, 0))
-        group[tied] = head
-        alone = starts & np.append(starts[1:], True)
-        tied = tied[~alone]
+        starts = (np.diff(word, prepend=~word[:1]) != 0) | (np.diff(group, prepend=-1) != 0)
+        again = ~(starts & np.append(starts[1:], True))
+        tied, group = tied[again], np.cumsum(starts)[again]
+        if not len(tied):
+            break
     return at
 
 
@@ -162,8 +165,8 @@ def repeated_starts(texts: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, np
     gap = bytes(LENGTH + 8)
     text = np.frombuffer(gap.join(texts) + gap, np.uint8)
     begins = np.cumsum(lengths + len(gap)) - lengths - len(gap)
-    piece = np.repeat(np.arange(len(texts)), lengths + len(gap))
-    offset = np.arange(len(text)) - begins[piece]
+    piece = np.repeat(np.arange(len(texts), dtype=np.int32), lengths + len(gap))
+    offset = np.arange(len(text), dtype=np.int32) - begins.astype(np.int32)[piece]
     order = sort_suffixes(text, offset < lengths[piece])
     order = order[offset[order] <= lengths[piece[order]] - LENGTH]
     # The common prefix of neighbours, as far as it matters.
@@ -208,7 +211,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     blocks = pack(docs.select(F.struct("doc_id").alias("doc"), F.lit(0).alias("part"), "text"))
     replies = ask(blocks, _anchor_documents)
-    buckets = max(1, blocks.count() * BLOCK_BYTES // SORTED_BYTES)
+    buckets = max(1, blocks.count() * BLOCK_BYTES // GROUP_BYTES)
 
     def share(block: pa.Table, reply: pa.Table) -> pa.Table:
         """Text around shared anchors, each distinct piece once; repeats within the block are settled here."""
@@ -232,6 +235,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             "ids": pa.array([*[ids[doc[g]].tobytes() for g in groups], b""], pa.binary()),
             "begins": pa.array([*[first[g].tobytes() for g in groups], b""], pa.binary()),
             "lengths": pa.array([*[(stop[g] - first[g]).tobytes() for g in groups], b""], pa.binary()),
+            "keys": pa.array([*[key[g].tobytes() for g in groups], b""], pa.binary()),
             "text": pa.array([*[b"".join(text[a:b] for a, b in zip(first[g].tolist(), stop[g].tolist(), strict=True)) for g in groups], b""], pa.binary()),
             "spans": pa.array([*[b""] * len(groups), _spans(first[settled], stop[settled]).tobytes()], pa.binary()),
         })
@@ -239,15 +243,19 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     def compare(table: pa.Table) -> pa.Table:
         """Spans to remove in each block that sent text."""
         numbers = lambda name: [np.frombuffer(x, "<i8") for x in table[name].to_pylist()]
-        ids, begins, lengths = (np.concatenate(numbers(n)) for n in ("ids", "begins", "lengths"))
+        ids, begins, lengths, keys = (np.concatenate(numbers(n)) for n in ("ids", "begins", "lengths", "keys"))
         row = np.repeat(np.arange(len(table)), [len(x) for x in numbers("ids")])
         whole = b"".join(table["text"].to_pylist())
         stops = np.cumsum(lengths)
         texts = [whole[a:b] for a, b in zip((stops - lengths).tolist(), stops.tolist(), strict=True)]
         again = seen_earlier(texts, ids)
         fresh = np.flatnonzero(~again)
-        piece, offset = repeated_starts([texts[i] for i in fresh.tolist()], ids[fresh])
-        piece = fresh[piece]
+        part = keys[fresh] // buckets % (1 + int(lengths[fresh].sum()) // SORTED_BYTES)
+        found = [(fresh[:0], fresh[:0])]
+        for some in np.split(fresh[np.argsort(part)], np.cumsum(np.bincount(part))[:-1]) if len(fresh) else []:
+            at, offset = repeated_starts([texts[i] for i in some.tolist()], ids[some])
+            found.append((some[at], offset))
+        piece, offset = (np.concatenate(x) for x in zip(*found, strict=True))
         begin = np.concatenate([begins[piece] + offset, begins[again]])
         end = np.concatenate([begins[piece] + offset + LENGTH, begins[again] + lengths[again]])
         owner = np.concatenate([row[piece], row[again]])
@@ -274,7 +282,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         })
 
     around = blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(
-        share, "bucket long, block long, ids binary, begins binary, lengths binary, text binary, spans binary"
+        share, "bucket long, block long, ids binary, begins binary, lengths binary, keys binary, text binary, spans binary"
     )
     found = around.groupBy("bucket").applyInArrow(compare, "block long, spans binary")
     schema = "doc_id long, spans array<struct<start: bigint, end: bigint>>, kept binary"
