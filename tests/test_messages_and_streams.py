@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.duck_compare import assert_same_rows, duck
 from tests.plain_decoder import FIELDS, decode
-from tripstream.functions.codec import decode_frame
+from tripstream.functions.codec import decode_frame, encode_event
 from tripstream.plans import message_reports, streaming_jobs
 from tripstream.session import run_dir
 from tripstream.sources import tables
@@ -159,23 +159,53 @@ def _record(offset, event_ms, broker):
     return ("vehicle_positions", 0, offset, dt.datetime.fromtimestamp(broker, dt.timezone.utc), 0, None, value)
 
 
-def test_watermark_drops_records_later_than_the_delay(spark):
-    base = 1_773_000_000  # seconds; any minute-aligned instant works
-    base -= base % 60
-    # Made-up records: step 1 moves the watermark to base+3 min, step 2 brings one record
-    # behind it (dropped) and one ahead of it, step 3 moves the watermark past both minutes.
+def _stream_in_steps(spark, steps, start):
+    landing, out, ckpt = run_dir(spark, "landing"), run_dir(spark, "streamed"), run_dir(spark, "ckpt")
+    for i, rows in enumerate(steps):
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{landing}/step={i}")
+        start(ing.read_event_stream(spark, landing), out, ckpt).awaitTermination()
+    return out
+
+
+def test_records_later_than_the_limit_are_left_out_of_minute_counts(spark):
+    base = 1_773_000_000 // 60 * 60
+    # Made-up records: only the one at second 60 reaches the broker over two minutes late.
     steps = [
         [_record(0, (base + 30) * 1000, base + 40), _record(1, (base + 300) * 1000, base + 310)],
         [_record(2, (base + 60) * 1000, base + 320), _record(3, (base + 270) * 1000, base + 330)],
         [_record(4, (base + 1200) * 1000, base + 1210)],
     ]
-    landing, out, ckpt = run_dir(spark, "landing"), run_dir(spark, "windowed"), run_dir(spark, "ckpt")
-    for i, rows in enumerate(steps):
-        spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{landing}/step={i}")
-        ing.start_windowed_counts(ing.read_event_stream(spark, landing), out, ckpt).awaitTermination()
-    got = {r["minute_start"]: r["n_events"] for r in spark.read.parquet(out).collect()}
+    out = _stream_in_steps(spark, steps, lambda *a: ing.start_minute_counts(*a, lateness="2 minutes"))
+    got = {r["minute_start"]: r["n_events"] for r in ing.current_minute_counts(spark, out).collect()}
+    assert got == {(base + s) * 1000: 1 for s in (0, 240, 300, 1200)}
 
-    def minute(s):
-        return (base + s) // 60 * 60 * 1000
 
-    assert got == {minute(0): 1, minute(270): 1, minute(300): 1}
+def test_dedupe_keeps_distinct_records_however_old(spark):
+    base = 1_773_000_000
+    # Made-up records: the second batch holds older ones and a repeat.
+    steps = [
+        [_record(0, base * 1000, base), _record(1, (base + 90_000) * 1000, base + 90_000)],
+        [_record(2, (base + 60) * 1000, base + 60), _record(3, (base + 120) * 1000, base + 120), _record(4, base * 1000, base)],
+    ]
+    out = _stream_in_steps(spark, steps, ing.start_dedupe)
+    assert ing.read_served(spark, out).count() == 4
+
+
+def test_only_strict_json_objects_with_real_numbers_are_served(spark):
+    # Made-up values, most of them deliberately broken.
+    cases = {
+        "{'timestamp': 1}": "not_json", '{"timestamp": 1} trailing': "not_json", '[{"timestamp": 1}]': "not_json",
+        '{"timestamp": "NaN"}': "no_timestamp", '{"timestamp": NaN}': "bad_timestamp", '{"timestamp": "5"}': "no_timestamp",
+        ' {"timestamp": 5, "lat": "Infinity"}\n': None,
+    }
+    rows = spark.createDataFrame([(k.encode(),) for k in cases], "value binary")
+    got = {bytes(r["value"]).decode(): r for r in decode_frame(rows).collect()}
+    assert {k: r["reason"] for k, r in got.items()} == cases
+    assert got[' {"timestamp": 5, "lat": "Infinity"}\n']["lat"] is None
+
+
+def test_numbers_that_are_not_finite_survive_encoding(spark):
+    values = "1 AS vendor_id, 5 AS timestamp, double('NaN') AS lat, double('-Infinity') AS lon, 1 AS day_of_week, 1D AS fare_amount, NULL AS tip_amount, 1D AS total_profit"
+    sent = spark.sql(f"SELECT {values}").select(encode_event().cast("binary").alias("value"))
+    back = decode_frame(sent).first()
+    assert back["ok"] and math.isnan(back["lat"]) and back["lon"] == -math.inf

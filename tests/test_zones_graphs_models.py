@@ -170,7 +170,9 @@ def test_models_produce_held_out_predictions(spark, small):
     eta = models.eta_model(spark, small).collect()
     assert eta and all(r["estimated_s"] is not None and r["estimated_s"] > 0 for r in eta)
     forecast = models.demand_forecast(spark, small).collect()
-    assert forecast and all(r["forecast_trips"] > 0 for r in forecast)
+    zones = {r["PULocationID"] for r in forecast}
+    assert {(r["PULocationID"], r["hour"]) for r in forecast} == {(z, h) for z in zones for h in range(24)}
+    assert all(r["forecast_trips"] >= 0 for r in forecast) and any(r["forecast_trips"] > 0 for r in forecast)
     scores = models.trip_anomaly_scores(spark, small).collect()
     assert scores and all(r["score"] >= 0 for r in scores)
 

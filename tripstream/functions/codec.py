@@ -25,18 +25,36 @@ REASONS = ["empty", "not_utf8", "not_json", "no_timestamp", "bad_timestamp"]
 def encode_event(cols: list[Column] | None = None) -> Column:
     """One UTF-8 JSON object per row with all eight message fields, nulls explicit."""
     cols = cols or [F.col(n) for n in _FIELDS]
-    return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
+    text = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
+    # Spark quotes these numbers; all fields are numeric, so no text can hold them.
+    return F.regexp_replace(text, r'"(NaN|-?Infinity)"', "$1")
 
 
 def _one_field(text: Column, name: str) -> Column:
     """Parse a single field as a JSON number; NULL if missing, null or not a number."""
     parsed = F.from_json(text, f"`{name}` DOUBLE, `{_CORRUPT}` STRING", _OPTS)
-    return F.when(parsed[_CORRUPT].isNull(), parsed[name])
+    return F.when(parsed[_CORRUPT].isNull(), _number(text, name, parsed[name]))
 
 
-def _is_object(text: Column) -> Column:
-    parsed = F.from_json(text, f"`__no_such_field__` STRING, `{_CORRUPT}` STRING", _OPTS)
-    return parsed.isNotNull() & parsed[_CORRUPT].isNull()
+def _number(text: Column, name: str, parsed: Column) -> Column:
+    """``parsed`` unless it came from a quoted ``"NaN"`` or ``"Infinity"``, which is a string and no number."""
+    finite = F.abs(parsed) < float("inf")
+    return F.when(finite | text.rlike(rf'"{name}"\s*:\s*[^"\s]'), parsed)
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether a text is exactly one JSON object.
+
+    Spark's reader stops after the first value and tolerates what follows, so
+    the text is read as the first of two list elements; anything that breaks
+    out of its place leaves the second one unreadable.
+    """
+    listed = F.from_json(
+        F.concat(F.lit("["), text, F.lit(',{"__end":true}]')), "array<struct<__end:boolean>>",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"},
+    )
+    whole = (F.size(listed) == 2) & F.get(listed, 1)["__end"] & text.rlike(r"^\s*\{")
+    return F.coalesce(whole, F.lit(False))
 
 
 def decode_frame(df: DataFrame, value: str = "value", fields: list[str] | None = None) -> DataFrame:
@@ -62,10 +80,10 @@ def decode_frame(df: DataFrame, value: str = "value", fields: list[str] | None =
     full = F.col("_dec_full")
     staged = staged.withColumn("_dec_clean", full.isNotNull() & full[_CORRUPT].isNull())
     clean = F.col("_dec_clean")
-    staged = staged.withColumn("_dec_obj", F.when(clean, F.lit(True)).otherwise(_is_object(text)))
+    staged = staged.withColumn("_dec_obj", is_json_object(text))
     obj = F.col("_dec_obj")
     staged = staged.select(
-        "*", *[F.when(clean, full[n]).otherwise(F.when(obj, _one_field(text, n))).alias(f"_dec_{n}") for n in _FIELDS]
+        "*", *[F.when(obj & clean, _number(text, n, full[n])).otherwise(F.when(obj, _one_field(text, n))).alias(f"_dec_{n}") for n in _FIELDS]
     )
     ts = F.col("_dec_timestamp")
     reason = (

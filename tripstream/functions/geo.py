@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ..sources.schemas import OUTLINE
+from .codec import is_json_object
 
 EARTH_RADIUS_M = 6371008.8
 
@@ -24,7 +25,7 @@ def parse_geojson_outline(text) -> Column:
     Polygon coordinates are one level shallower, so they are wrapped in a
     one-element list before parsing.  Unparseable text gives NULL.
     """
-    text = _col(text)
+    text = F.when(is_json_object(_col(text)), _col(text))
     gtype = F.get_json_object(text, "$.type")
     coords = F.get_json_object(text, "$.coordinates")
     nested = F.when(gtype == "MultiPolygon", coords).when(

@@ -20,7 +20,9 @@ def upsert(current: DataFrame | None, delivery: DataFrame, key: list[str]) -> Da
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
-    return sorted(int(n[2:]) for n in list_names(spark, path) if n.startswith("v=") and n[2:].isdigit())
+    """Finished snapshots; one whose write failed has no success marker and is written again by the next merge."""
+    found = [n for n in list_names(spark, path) if n.startswith("v=") and n[2:].isdigit()]
+    return sorted(int(n[2:]) for n in found if "_SUCCESS" in list_names(spark, f"{path}/{n}"))
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame | None:

@@ -25,7 +25,7 @@ def _flows(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def pagerank(flows: DataFrame, damping: float = DAMPING, tol: float = 1e-12, max_rounds: int = 400, every: int = 10) -> DataFrame:
+def pagerank(flows: DataFrame, damping: float = DAMPING, tol: float = 1e-12, every: int = 10) -> DataFrame:
     """PageRank over weighted edges ``src, dst, w``; dangling nodes spread their rank evenly.
 
     Each round reads the rank table once: every node also has a zero-weight
@@ -48,8 +48,7 @@ def pagerank(flows: DataFrame, damping: float = DAMPING, tol: float = 1e-12, max
     edges = cut_lineage(links.unionByName(selfs))
     everyone = Window.partitionBy()
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"))
-    rounds = 0
-    while rounds < max_rounds:
+    while True:
         prev = ranks
         for _ in range(every):
             spread = ranks.join(edges, ranks["node"] == edges["src"]).groupBy(F.col("dst").alias("node")).agg(
@@ -60,7 +59,6 @@ def pagerank(flows: DataFrame, damping: float = DAMPING, tol: float = 1e-12, max
                 "node",
                 (F.lit((1 - damping) / n) + damping * (F.col("c") + F.sum("dm").over(everyone) / n)).alias("rank"),
             )
-        rounds += every
         ranks = cut_lineage(ranks)
         delta = ranks.join(prev.withColumnRenamed("rank", "old"), "node").agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
         if delta < tol:
@@ -73,15 +71,17 @@ def zone_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
     return pagerank(_flows(spark, folder)).select(F.col("node").cast("int").alias("LocationID"), "rank")
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Smallest node id reachable from each node over undirected ``links (a, b)``.
 
     Min-label propagation: each round every node takes the smallest label
-    among itself and its neighbours, until no label changes.
+    among itself and its neighbours and then its label's own label, so long
+    chains shrink fast, until no label changes.
     """
     both = cut_lineage(links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))))
     labels = cut_lineage(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         offered = labels.join(both, labels["node"] == both["a"]).groupBy(F.col("b").alias("node")).agg(
             F.min("label").alias("offer")
         )
@@ -90,9 +90,8 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
         )
         updated = cut_lineage(updated)
         changed = updated.where(F.col("changed")).limit(1).count()
-        labels = updated.select("node", "label")
-        if changed == 0:
-            break
+        targets = updated.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        labels = cut_lineage(updated.select("node", "label").join(targets, "label").select("node", F.col("next").alias("label")))
     return labels
 
 

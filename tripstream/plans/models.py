@@ -14,7 +14,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.randomfn import uniform
@@ -139,7 +139,7 @@ def tip_classifier(spark: SparkSession, folder: str) -> DataFrame:
         "trip_id",
         F.col("PULocationID").cast("string").alias("zone"),
         F.hour("tpep_pickup_datetime").cast("double").alias("hour"),
-        F.least(F.col("trip_distance"), F.lit(100.0)).alias("distance"),
+        _signed_log(F.col("trip_distance")).alias("distance"),
         "fare_amount",
         (F.col("tip_amount") > 0).cast("double").alias("label"),
         _holdout().alias("test"),
@@ -178,7 +178,7 @@ def eta_model(spark: SparkSession, folder: str, min_trips: int = 5) -> DataFrame
     """
     t = with_duration(
         distinct_trips(_trips(spark, folder), ["PULocationID", "DOLocationID", "tpep_pickup_datetime", "tpep_dropoff_datetime"])
-    ).where(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull() & F.col("d").between(1, 10800))
+    ).where(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull() & (F.col("d") >= 1))
     t = t.select(
         "trip_id", "PULocationID", "DOLocationID",
         F.dayofweek("tpep_pickup_datetime").alias("dow"), F.hour("tpep_pickup_datetime").alias("hour"),
@@ -221,13 +221,23 @@ def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     weekday = target.isoweekday() % 7 + 1
     first = t.agg(F.min(day)).first()[0]
     n_days = sum(1 for i in range((last - first).days + 1) if (first + dt.timedelta(days=i)).isoweekday() % 7 + 1 == weekday)
+    every_hour = t.select("PULocationID").distinct().withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
     same = t.where(F.dayofweek("tpep_pickup_datetime") == weekday)
     counts = same.groupBy("PULocationID", F.hour("tpep_pickup_datetime").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
-    return counts.select(
-        "PULocationID", F.lit(target).alias("forecast_date"), "hour", (F.col("n") / F.lit(max(n_days, 1))).alias("forecast_trips")
+    return every_hour.join(counts, ["PULocationID", "hour"], "left").select(
+        "PULocationID", F.lit(target).alias("forecast_date"), "hour", (F.coalesce("n", F.lit(0)) / F.lit(max(n_days, 1))).alias("forecast_trips")
     )
 
 
+# The robust z-score that a missing value stands for.
+MISSING_SCORE = 3.0
+
+
+def _signed_log(value: Column) -> Column:
+    """A log scale that keeps the sign, so refunds and reversed times stand apart from zero."""
+    return F.signum(value) * F.log1p(F.abs(value))
+
+
 def trip_anomaly_scores(spark: SparkSession, folder: str, accuracy: int = 1000, min_route_trips: int = 10) -> DataFrame:
     """Robust per-trip anomaly score from distance, duration, fare, speed and route.
 
@@ -235,17 +245,18 @@ def trip_anomaly_scores(spark: SparkSession, folder: str, accuracy: int = 1000,
     deviation, taken from approximate quantile sketches: per zone pair when
     the pair has at least ``min_route_trips`` trips, else over all trips.
     Implied speed is always compared with all trips.  The score is the
-    largest absolute robust z-score, at least 3 for a rare route.
+    largest absolute robust z-score, at least 3 for a rare route.  Every trip
+    is scored; a missing value counts as an anomaly.
     """
     t = with_duration(
         distinct_trips(_trips(spark, folder), ["PULocationID", "DOLocationID", "trip_distance", "fare_amount", "tpep_pickup_datetime", "tpep_dropoff_datetime"])
-    ).where(F.col("d").isNotNull() & F.col("trip_distance").isNotNull() & F.col("fare_amount").isNotNull())
+    )
     hours = F.greatest(F.col("d").cast("double"), F.lit(1.0)) / 3600.0
     feats = {
-        "distance": F.log1p(F.greatest(F.col("trip_distance"), F.lit(0.0))),
-        "duration": F.log1p(F.greatest(F.col("d").cast("double"), F.lit(0.0))),
-        "fare": F.log1p(F.greatest(F.col("fare_amount"), F.lit(0.0))),
-        "speed": F.log1p(F.greatest(F.col("trip_distance"), F.lit(0.0)) / hours),
+        "distance": _signed_log(F.col("trip_distance")),
+        "duration": _signed_log(F.col("d").cast("double")),
+        "fare": _signed_log(F.col("fare_amount")),
+        "speed": F.when(F.col("d").isNotNull(), _signed_log(F.col("trip_distance") / hours)),
     }
     routed = ["distance", "duration", "fare"]
     x = t.select("trip_id", "PULocationID", "DOLocationID", *[v.alias(k) for k, v in feats.items()])
@@ -264,7 +275,8 @@ def trip_anomaly_scores(spark: SparkSession, folder: str, accuracy: int = 1000,
             spread = F.when(busy, F.col(f"{k}_mad")).otherwise(F.lit(overall_mad[k]))
         else:
             centre, spread = F.lit(overall_med[k]), F.lit(overall_mad[k])
-        return (F.abs(F.col(k) - centre) / (1.4826 * F.greatest(spread, F.lit(0.05)))).alias(f"z_{k}")
+        far = F.abs(F.col(k) - centre) / (1.4826 * F.greatest(spread, F.lit(0.05)))
+        return F.coalesce(far, F.lit(MISSING_SCORE)).alias(f"z_{k}")
 
     out = scored.select("trip_id", "PULocationID", "DOLocationID", "route_trips", *[z(k) for k in feats])
     rare = F.when(F.col("route_trips") < 3, F.lit(3.0)).otherwise(F.lit(0.0))

@@ -106,5 +106,4 @@ EVENT_SCHEMA = T.StructType([T.StructField(n, t) for n, t in EVENT_FIELDS])
 
 # The served table: five doubles and an epoch-millisecond time column.
 SERVED_COLUMNS = ["timestamp", "lat", "lon", "fare_amount", "tip_amount", "total_profit"]
-SERVED_SCHEMA = T.StructType([f for f in EVENT_SCHEMA.fields if f.name in SERVED_COLUMNS])
-SERVED_SCHEMA = T.StructType(sorted(SERVED_SCHEMA.fields, key=lambda f: SERVED_COLUMNS.index(f.name)))
+SERVED_SCHEMA = "timestamp bigint, lat double, lon double, fare_amount double, tip_amount double, total_profit double, event_date date"
