@@ -21,7 +21,7 @@ LENGTH = 50
 ANCHOR = 24
 # Text whose shared pieces meet in one group, and the pieces of a group that are sorted at once.
 GROUP_BYTES = 4_000_000
-SORTED_BYTES = 1_000_000
+SORTED_BYTES = 500_000
 NO_ID = (1 << 63) - 1
 RADIX = 0x9E3779B97F4A7C15
 # Anchors are found for so many bytes at once, which keeps the arrays in cache.
