@@ -102,6 +102,25 @@ def test_backfill_is_idempotent(spark, odd):
     assert got.select("partition", "offset").distinct().count() == got.count()
 
 
+def test_backfill_after_a_partial_stream_load_leaves_each_key_once(spark, odd):
+    topic = tables.read_messages(spark, f"{odd}/gps_messages.parquet")
+    landing, served, ckpt = run_dir(spark, "landing"), run_dir(spark, "served"), run_dir(spark, "ckpt")
+    topic.where("offset % 2 = 0").dropDuplicates(["partition", "offset"]).write.parquet(landing)
+    ing.start_ingest(ing.read_event_stream(spark, landing), served, ckpt).awaitTermination()
+    assert 0 < ing.read_served(spark, served).count() < len(_served_expected(odd))
+    got = message_reports.backfill_served(spark, odd, served).collect()
+    keys = {(r["partition"], r["offset"]) for r, _ in _served_expected(odd)}
+    assert len(got) == len(keys) and {(r["partition"], r["offset"]) for r in got} == keys
+
+
+def test_served_table_without_usable_records_is_empty(spark):
+    assert ing.read_served(spark, run_dir(spark, "served")).count() == 0
+    # Made-up record that isn't JSON.
+    broken = ("vehicle_positions", 0, 0, dt.datetime(2026, 3, 6, tzinfo=dt.timezone.utc), 0, None, b"broken")
+    out = _stream_in_steps(spark, [[broken]], ing.start_ingest)
+    assert ing.read_served(spark, out).count() == 0
+
+
 def test_restart_adds_only_new_files(spark, odd):
     topic = tables.read_messages(spark, f"{odd}/gps_messages.parquet")
     landing, served, ckpt = run_dir(spark, "landing"), run_dir(spark, "served"), run_dir(spark, "ckpt")

@@ -63,6 +63,27 @@ def test_publishing_twice_appends_twice(spark, tmp_path):
     assert spark.read.text(sink).count() == 2
 
 
+def test_window_filters_reach_the_scan(spark, small, tmp_path):
+    from tripstream.sources import tables
+
+    start = dt.datetime(2026, 3, 13, 20, 30, tzinfo=dt.timezone.utc)
+    pings = tables.read_pings(spark, f"{small}/gps_pings.parquet")
+    plan = pub.select_window(spark, pings, start, start + dt.timedelta(hours=1))._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(day_of_week,6)" in plan or "In(day_of_week, [6])" in plan
+    assert "In(hour, [20,21])" in plan
+
+
+def test_options_reach_the_sink(spark, tmp_path):
+    pings = spark.createDataFrame([ping(1, 0, 21, 41, 0, 5)], PING_SCHEMA)
+    at = dt.datetime(2026, 3, 13, 21, 41, tzinfo=dt.timezone.utc)
+    for i, publish in enumerate((
+        lambda sink: pub.publish_minute(pings, at, sink, options={"compression": "gzip"}),
+        lambda sink: pub.publish_window(spark, pings, at, at + dt.timedelta(minutes=1), sink, options={"compression": "gzip"}),
+    )):
+        publish(str(tmp_path / str(i)))
+        assert list((tmp_path / str(i)).glob("*.gz"))
+
+
 def test_friday_selects_sunday_based_weekday():
     assert slices.sunday_weekday(dt.date(2025, 6, 6)) == 6
     assert slices.sunday_weekday(dt.date(2026, 3, 8)) == 1

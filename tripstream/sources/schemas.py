@@ -44,6 +44,9 @@ ZONE_TABLE_SCHEMA = T.StructType(
     ]
 )
 
+# A GeoJSON file of zone features; ids may be written as text.
+GEOJSON_SCHEMA = "features array<struct<properties: struct<LocationID: string, borough: string, zone: string>, geometry: string>>"
+
 VERTEX = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
 # Polygons -> rings -> vertices; x is longitude, y is latitude.
 OUTLINE = T.ArrayType(T.ArrayType(T.ArrayType(VERTEX)))
@@ -104,6 +107,10 @@ EVENT_FIELDS = [
 ]
 EVENT_SCHEMA = T.StructType([T.StructField(n, t) for n, t in EVENT_FIELDS])
 
-# The served table: five doubles and an epoch-millisecond time column.
+# The served table: five doubles and an epoch-millisecond time column, stored with the record's place in the topic.
 SERVED_COLUMNS = ["timestamp", "lat", "lon", "fare_amount", "tip_amount", "total_profit"]
-SERVED_SCHEMA = "timestamp bigint, lat double, lon double, fare_amount double, tip_amount double, total_profit double, event_date date"
+SERVED_KEY = ["partition", "offset"]
+SERVED_SCHEMA = (
+    "partition int, offset bigint, timestamp bigint, lat double, lon double, "
+    "fare_amount double, tip_amount double, total_profit double, event_date date"
+)

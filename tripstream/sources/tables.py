@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.geo import parse_geojson_outline
 from ..session import is_file
 from .schemas import (
+    GEOJSON_SCHEMA,
     MESSAGE_SCHEMA,
     PING_COLUMNS,
     PING_SCHEMA,
@@ -25,6 +26,27 @@ def read_trips(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TRIP_SCHEMA).parquet(path)
 
 
+def read_trip_feed(spark: SparkSession, path: str) -> DataFrame:
+    """Trips of feed files that have no record key: ``trip_id`` is made from file and row.
+
+    The key stays the same as long as a file keeps its path and content.  A
+    ``trip_id`` found in the files is kept.
+    """
+    trips = read_trips(spark, path)
+    key = F.coalesce("trip_id", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    return trips.select(key.alias("trip_id"), *trips.columns[1:])
+
+
+def read_zone_geojson(spark: SparkSession, path: str) -> DataFrame:
+    """Zone features of GeoJSON FeatureCollection files, in the form of ``read_zone_table``.
+
+    The file is one JSON document; each geometry stays text until
+    ``parse_zones`` reads it.
+    """
+    features = spark.read.schema(GEOJSON_SCHEMA).json(path, multiLine=True).select(F.inline("features"))
+    return features.select(F.col("properties.LocationID").try_cast("int").alias("LocationID"), "properties.borough", "properties.zone", "geometry")
+
+
 def read_zone_table(spark: SparkSession, path: str) -> DataFrame:
     """Zone features as stored, with the outline as GeoJSON geometry text."""
     return spark.read.schema(ZONE_TABLE_SCHEMA).parquet(path)
@@ -90,7 +112,3 @@ def file_stream(spark: SparkSession, path: str, schema, fmt: str = "parquet", ma
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).load(folder)
     return reader.load(path)
-
-
-def message_value_text(df: DataFrame, value: str = "value") -> DataFrame:
-    return df.withColumn("value_text", F.col(value).cast("string"))
