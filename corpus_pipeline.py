@@ -17,7 +17,8 @@ from tripstream.llm.common import read_table, stored
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    return quality.judge_quality(docs).where("kept").select(*docs.columns)
+    whole = docs.select(F.struct("*").alias("doc"), "text", "lang", "source")
+    return quality.judge_quality(whole, carry=["doc"]).where("kept").select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

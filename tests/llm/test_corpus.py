@@ -114,6 +114,13 @@ def test_quality_statistics_and_junk(spark, docs, rows):
     assert sorted(r["doc_id"] for r in kept) == [i for i in range(200) if i % 10]
 
 
+def test_quality_stage_leaves_columns_with_clashing_names_alone(spark, odd, docs):
+    clashing = docs.withColumn("distance", F.lit("own")).withColumn("kept", F.lit("own"))
+    kept = corpus_pipeline.keep_good(spark, clashing, odd)
+    assert kept.columns == clashing.columns
+    assert kept.select("distance", "kept").distinct().collect() == [("own", "own")]
+
+
 def test_near_copies_match_all_pairs(docs):
     got = simhash.group_near_copies(docs, F.col("doc_id"), ["doc_id"]).collect()
     prints = np.array([r["fingerprint"] for r in got], np.int64).view(np.uint64)
