@@ -64,7 +64,8 @@ def pieces(ends: np.ndarray, text: bytes) -> tuple[np.ndarray, np.ndarray, np.nd
     doc = np.searchsorted(ends, first, side="right")
     last = np.minimum(last, ends[np.minimum(doc, len(ends) - 1)] - 1 - LENGTH)
     real = last >= first
-    return first[real], last[real], key[real].astype(np.uint64), doc[real]
+    # Anchors have small hashes; mixed again, their keys spread over all groups.
+    return first[real], last[real], scatter(key[real].astype(np.uint64)), doc[real]
 
 
 def _ids(docs: list) -> np.ndarray:
