@@ -328,6 +328,23 @@ FROM ({_SLICE_SQL}) WHERE microsecond BETWEEN 0 AND 999999
 """
 
 
+def publish_to_topic(
+    spark: SparkSession, folder: str, topic: str = "vehicle_positions", sink: str | None = None, fmt: str = "parquet", options: dict | None = None
+) -> DataFrame:
+    """Publish Friday 21:41 to a named topic and return the sink's records, decoded.
+
+    The sink is a folder of records unless ``fmt`` and ``options`` name another.
+    """
+    sink = sink or run_dir(spark, "topic")
+    pub.publish_minute(_pings(spark, folder), REPLAY_AT, sink, fmt, options, topic)
+    held = spark.read.schema("topic string, value string").format(fmt).options(**(options or {})).load(sink)
+    records = held.withColumn("value", F.col("value").cast("binary"))
+    return decode_frame(records, "value").select("topic", *[name for name, _ in EVENT_FIELDS])
+
+
+PUBLISH_TO_TOPIC_SQL = f"SELECT 'vehicle_positions' AS topic, * FROM ({PUBLISH_MINUTE_SQL})"
+
+
 def publish_window(spark: SparkSession, folder: str, sink: str | None = None) -> DataFrame:
     """Publish every minute of 2026-03-13 21:00-22:00 UTC and return the messages decoded back."""
     sink = sink or run_dir(spark, "published")

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.geo import outline_area, parse_geojson_outline, ring_signed_area2
-from ..functions.timefn import floor_to_hour
+from ..functions.timefn import duration_seconds, floor_to_hour
 from ..operators.enrich import zone_features
 from ..operators.joins import bounded_broadcast
 from ..operators.spatial import with_containing_features
+from ..operators.trajectory import ping_count
+from ..operators.trips import distinct_trips
 from ..session import table
 from ..sources import tables
 
@@ -121,3 +123,77 @@ def zone_occupancy_by_hour(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("LocationID", floor_to_hour("timestamp").alias("hour_start"))
         .agg(F.count_distinct("trip_id").alias("n_trips"), F.count(F.lit(1)).alias("n_pings"))
     )
+
+
+def ping_dwell_by_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Seconds each trip spends inside each zone; repeated pings count once."""
+    zones = zone_features(_zone_table(spark, folder))
+    pings = tables.read_pings(spark, table(folder, "gps_pings")).select("trip_id", "seq", "lon", "lat")
+    matched = with_containing_features(pings, zones.select("feature_id", "geometry"))
+    rows = matched.select("trip_id", "seq", F.explode("feature_ids").alias("feature_id"))
+    return (
+        rows.join(_zone_names(zones), "feature_id")
+        .groupBy("trip_id", "LocationID")
+        .agg(F.count_distinct("seq").alias("dwell_seconds"))
+    )
+
+
+def _stored_ends(pings: DataFrame) -> DataFrame:
+    """Per trip: its pings, last second, and positions ``p`` at the first and ``q`` at the last second.
+
+    A position is NULL when the trip's pings of that second disagree.
+    """
+    at_start = F.when(F.col("seq") == 0, F.struct("lon", "lat"))
+    ends = pings.groupBy("trip_id").agg(
+        F.count("*").alias("n_pings"),
+        F.min(at_start).alias("p"), F.max(at_start).alias("p_max"),
+        F.max(F.struct("seq", "lon", "lat")).alias("q"),
+        F.max(F.struct("seq", (-F.col("lon")).alias("lon"), (-F.col("lat")).alias("lat"))).alias("q_min"),
+    )
+    agree = (F.col("q.lon") == -F.col("q_min.lon")) & (F.col("q.lat") == -F.col("q_min.lat"))
+    return ends.select(
+        "trip_id", "n_pings", F.col("q.seq").alias("last"),
+        F.when(F.col("p") == F.col("p_max"), F.col("p")).alias("p"), F.when(agree, F.struct("q.lon", "q.lat")).alias("q"),
+    )
+
+
+def trip_ping_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Each trip's stored pings against its record: their number, and whether it starts and ends in its zones.
+
+    The drop-off point lies one second beyond the last ping on the trip's
+    straight line.  A trip without a record has no expected count; a check is
+    NULL when the point or the zone's outline is missing.
+    """
+    zones = zone_features(_zone_table(spark, folder))
+    pings = tables.read_pings(spark, table(folder, "gps_pings")).select("trip_id", "seq", "lon", "lat")
+    records = distinct_trips(
+        tables.read_trips(spark, table(folder, "ping_trips")),
+        ["trip_id", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID"],
+    ).withColumn("d", duration_seconds("tpep_pickup_datetime", "tpep_dropoff_datetime")).withColumn("recorded", F.lit(True))
+    per_zone = zones.groupBy("LocationID").agg(
+        F.count("*").alias("features"), F.collect_list(F.when(F.col("geometry").isNotNull(), F.col("feature_id"))).alias("outlines")
+    )
+    trips = records.join(_stored_ends(pings), "trip_id", "full")
+    for side in ("PU", "DO"):
+        dim = per_zone.select(F.col("LocationID").alias(f"{side}LocationID"), F.col("features").alias(f"{side}_features"), F.col("outlines").alias(f"{side}_outlines"))
+        trips = trips.join(bounded_broadcast(dim), f"{side}LocationID", "left")
+
+    last = F.col("last")
+    beyond = lambda axis: F.col(f"p.{axis}") + (F.col(f"q.{axis}") - F.col(f"p.{axis}")) * (last + 1) / last
+    at_end = (last == 0) & F.coalesce(F.col("d") == 0, F.lit(False))
+    placed = trips.select(
+        "*",
+        *[F.when(~at_end, F.col(f"p.{a}")).alias(f"start_{a}") for a in ("lon", "lat")],
+        *[F.when(last > 0, beyond(a)).when(at_end, F.col(f"p.{a}")).alias(f"end_{a}") for a in ("lon", "lat")],
+    )
+    shapes = zones.select("feature_id", "geometry")
+    for point, side in (("start", "PU"), ("end", "DO")):
+        found = with_containing_features(placed, shapes, f"{point}_lon", f"{point}_lat")
+        known = F.col(f"{point}_lon").isNotNull() & (F.size(f"{side}_outlines") > 0)
+        inside = F.size(F.array_intersect("feature_ids", f"{side}_outlines")) > 0
+        placed = found.withColumn(f"{point}_in_zone", F.when(known, inside)).drop("feature_ids")
+    features = F.coalesce("PU_features", F.lit(0)) * F.coalesce("DO_features", F.lit(0))
+    return placed.select(
+        "trip_id", F.when(F.col("recorded"), ping_count("d") * features).cast("long").alias("expected_pings"),
+        F.coalesce("n_pings", F.lit(0)).cast("long").alias("n_pings"), "start_in_zone", "end_in_zone",
+    )

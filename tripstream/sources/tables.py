@@ -76,8 +76,8 @@ def read_pings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PING_SCHEMA).parquet(path).select(*PING_COLUMNS)
 
 
-def write_pings(pings: DataFrame, path: str) -> None:
-    """Replace the ping table at ``path``, one sub-folder per ``day_of_week``.
+def write_pings(pings: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Replace the ping table at ``path``, or append to it, one sub-folder per ``day_of_week``.
 
     Each task sorts its own rows by (weekday, hour, minute) before writing,
     without a shuffle, so the Parquet row-group statistics let a minute
@@ -88,7 +88,7 @@ def write_pings(pings: DataFrame, path: str) -> None:
     (
         pings.select(*PING_COLUMNS)
         .sortWithinPartitions("day_of_week", "hour", "minute", "second")
-        .write.mode("overwrite")
+        .write.mode(mode)
         .option("parquet.block.size", 16 * 1024 * 1024)
         .partitionBy("day_of_week")
         .parquet(path)
