@@ -16,7 +16,7 @@ from tripstream.sources.schemas import PING_SCHEMA
 PING_REPORTS = [
     "slice_hours", "bucket_by_second", "order_by_second", "minute_of_week_load", "ping_quality_report",
     "ping_grid_density", "trip_summary_from_pings", "ping_sequence_gaps", "ping_revenue_by_hour",
-    "nearest_pings", "ping_speeds", "write_ping_table", "publish_minute", "publish_window",
+    "nearest_pings", "ping_speeds", "write_ping_table", "publish_minute", "publish_to_topic", "publish_window",
 ]
 
 
