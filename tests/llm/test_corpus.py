@@ -144,6 +144,14 @@ def test_reparameterised_question_is_a_leak(spark):
     assert sorted((r["key"][0], r["item_id"]) for r in found.collect()) == [(1, 1), (2, 1)]
 
 
+def test_copied_question_is_a_leak_in_any_letter_case(spark):
+    items = spark.createDataFrame([(1, ITEM), (2, prose(7, 20).upper())], "item_id long, text string")
+    copies = [ITEM.upper(), ITEM.lower(), ITEM.title(), ITEM.upper().replace("12", "40"), prose(7, 20)]
+    texts = [(i, f"{prose(i, 50)}. {copy}. {prose(i + 10, 50)}") for i, copy in enumerate(copies)] + [(9, prose(9, 90).upper())]
+    found = benchmark_leaks.find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), items, F.struct("doc_id"))
+    assert sorted((r["key"][0], r["item_id"]) for r in found.collect()) == [(0, 1), (1, 1), (2, 1), (3, 1), (4, 2)]
+
+
 def test_shards_are_even_and_gapless(docs, rows):
     got = sharding.shard_records(docs.where("doc_id <> 76"), F.col("text"), F.octet_length(F.coalesce("text", F.lit(""))) + 1, shards=4).collect()
     sizes, slots = Counter(), {}

@@ -4,7 +4,9 @@ Numbers, names and units in a text become typed placeholders, so a question
 keeps its template when its values change.  A document holds a leaked item if
 it has most of the item's five-word template windows and the values in the
 placeholders map consistently, as they do when a question was copied or only
-re-parameterised.
+re-parameterised.  As capitals tell which words are names, both texts are also
+compared in lower case, where names stay words: that finds copies in another
+letter case.
 """
 
 from __future__ import annotations
@@ -69,21 +71,24 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_key: Column) -> DataFrame:
     ``doc_key`` names a document.  Repeated rows give one result.  Null or
     empty texts, and items of fewer than five words, never match.
     """
-    templates = items.select(
-        F.xxhash64("item_id", "text").alias("item"), "item_id",
-        template_words(F.col("text")).alias("item_template"), _plain_words(F.coalesce("text", F.lit(""))).alias("item_values"),
+    both = items.select("item_id", "text", F.explode(F.array(F.lit(True), F.lit(False))).alias("cased"))
+    as_read = F.when(F.col("cased"), F.col("text")).otherwise(F.lower("text"))
+    templates = both.select(
+        F.xxhash64("item_id", "text", "cased").alias("item"), "item_id", "cased",
+        template_words(as_read).alias("item_template"), _plain_words(F.coalesce("text", F.lit(""))).alias("item_values"),
     ).withColumn("item_windows", _windows("item_template")).where(F.size("item_windows") > 0).dropDuplicates(["item"])
     templates = stored(templates, "benchmark-templates")
     index = bounded_broadcast(stored(_rarest_windows(templates), "benchmark-windows"))
 
     texts = docs.select(doc_key.alias("key"), "text")
-    windows = texts.select("key", template_words(F.col("text")).alias("template")).select("key", F.explode(_windows("template")).alias("window"))
+    read = texts.select("key", template_words(F.col("text")).alias("template"), template_words(F.lower("text")).alias("lower_template"))
+    windows = read.select("key", F.explode(F.array_union(_windows("template"), _windows("lower_template"))).alias("window"))
     found = stored(windows.join(index, "window").select("key", "item").distinct(), "benchmark-candidates")
 
     near = texts.join(bounded_broadcast(found), "key").join(bounded_broadcast(templates), "item")
     compared = near.select(
         "key", "item_id", "item_template", "item_values", "item_windows",
-        template_words(F.col("text")).alias("template"), _plain_words(F.coalesce("text", F.lit(""))).alias("values"),
+        template_words(as_read).alias("template"), _plain_words(F.coalesce("text", F.lit(""))).alias("values"),
     ).withColumn("windows", _windows("template"))
     # Written first, as the comparison looks into these arrays once per window.
     compared = stored(compared, "benchmark-compared")
@@ -97,7 +102,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_key: Column) -> DataFrame:
     )), lambda s: s["doc"].isNotNull())
     known = F.size(F.array_distinct(F.transform(slots, lambda s: s["item"])))
     judged = covered.withColumn("consistent", F.coalesce(known / F.nullif(F.size(F.array_distinct(slots)), F.lit(0)), F.lit(1.0)))
-    return judged.where(F.col("consistent") >= LEAST_CONSISTENT).select("key", "item_id", "covered", "consistent").distinct()
+    leaks = judged.where(F.col("consistent") >= LEAST_CONSISTENT)
+    # An item can be found both as written and in lower case; the better match counts.
+    best = leaks.groupBy("key", "item_id").agg(F.max(F.struct("covered", "consistent")).alias("best"))
+    return best.select("key", "item_id", "best.covered", "best.consistent")
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
