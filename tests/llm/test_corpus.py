@@ -52,7 +52,7 @@ def docs(spark, rows):
     return spark.createDataFrame(rows, SCHEMA).repartition(3).withColumns(clashing)
 
 
-def test_suffix_dedup_matches_brute_force(docs, rows):
+def check_suffix_dedup(docs, rows):
     texts = sorted(((1 << 62 if r[0] is None else r[0], (r[1] or "").encode()) for r in rows), key=lambda r: r[0])
     first, expected = {}, []
     for doc, text in texts:
@@ -68,6 +68,23 @@ def test_suffix_dedup_matches_brute_force(docs, rows):
     assert sorted(got) == sorted(expected)
 
 
+def test_suffix_dedup_matches_brute_force(docs, rows):
+    check_suffix_dedup(docs, rows)
+
+
+def test_suffix_dedup_splits_text_around_a_common_line(spark, monkeypatch):
+    most, compare = 20_000, suffix_dedup.repeated_starts
+
+    def bounded(texts, ids):
+        assert sum(map(len, texts)) < 3 * most
+        return compare(texts, ids)
+
+    monkeypatch.setattr(suffix_dedup, "SORTED_BYTES", most)
+    monkeypatch.setattr(suffix_dedup, "repeated_starts", bounded)
+    rows = [(i, f"{prose(i, 8)} {prose(1, 20)} {prose(5000 + i % 1900, 12)}") for i in range(2000)]
+    check_suffix_dedup(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), rows)
+
+
 def test_sorted_suffixes_are_in_order():
     rng = np.random.default_rng(4)
     text = np.append(rng.integers(97, 100, 3000).astype(np.uint8), np.zeros(60, np.uint8))

@@ -3,7 +3,8 @@
 Every string of ``LENGTH`` bytes has an anchor: the short piece in it whose
 hash is smallest.  Equal strings have equal anchors, so only text around
 anchors that several documents share needs sorting, and strings with one
-anchor meet in one group.  There the suffixes are sorted in two stages: those
+anchor meet in one group.  Around an anchor that very many documents share,
+strings meet by their own hash instead.  In a group the suffixes are sorted in two stages: those
 smaller than their successor directly, all others by scanning the buckets of
 first bytes.  Neighbours with a common prefix of ``LENGTH`` bytes are repeats.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -192,6 +194,14 @@ def seen_earlier(texts: list[bytes], ids: np.ndarray) -> np.ndarray:
     return repeated
 
 
+def single_strings(text: bytes, first: np.ndarray, stop: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Every string of ``LENGTH`` bytes in some pieces as a piece of its own: start, stop, hash and document."""
+    counts = stop - first - LENGTH + 1
+    start = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+    hashes = [xxhash.xxh3_64_intdigest(text[a : a + LENGTH]) for a in start.tolist()]
+    return start, start + LENGTH, scatter(np.array(hashes, np.uint64)), np.repeat(doc, counts)
+
+
 def _spans(begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Overlapping and touching spans joined."""
     order = np.argsort(begin, kind="stable")
@@ -219,11 +229,23 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         own, ends, text = unpack(block)
         ids = _ids(own)
         first, last, key, doc = pieces(ends, text)
-        keys, place = np.unique(key, return_inverse=True)
-        shared = np.flatnonzero((answers(reply, 1)[:, 0] > 1)[place])
+        _, place = np.unique(key, return_inverse=True)
+        holders = answers(reply, 1)[:, 0][place]
         stop = last + LENGTH
-        again = seen_earlier([text[a:b] for a, b in zip(first[shared].tolist(), stop[shared].tolist(), strict=True)], ids[doc[shared]])
-        settled, sent = shared[again], shared[~again]
+
+        def settle(some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            again = seen_earlier([text[a:b] for a, b in zip(first[some].tolist(), stop[some].tolist(), strict=True)], ids[doc[some]])
+            return some[again], some[~again]
+
+        settled, sent = settle(np.flatnonzero(holders > 1))
+        spans = _spans(first[settled], stop[settled])
+        # Each document may have another piece around a common anchor: too many for one group.
+        common = holders[sent] > SORTED_BYTES // LENGTH
+        if common.any():
+            alone = single_strings(text, first[sent[common]], stop[sent[common]], doc[sent[common]])
+            first, stop, key, doc = (np.concatenate([x[sent[~common]], y]) for x, y in zip((first, stop, key, doc), alone, strict=True))
+            settled, sent = settle(np.arange(len(first)))
+            spans = np.concatenate([spans, _spans(first[settled], stop[settled])])
         bucket = (key[sent] % np.uint64(buckets)).astype(np.int64)
         sent = sent[np.argsort(bucket, kind="stable")]
         bucket.sort()
@@ -238,7 +260,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             "lengths": pa.array([*[(stop[g] - first[g]).tobytes() for g in groups], b""], pa.binary()),
             "keys": pa.array([*[key[g].tobytes() for g in groups], b""], pa.binary()),
             "text": pa.array([*[b"".join(text[a:b] for a, b in zip(first[g].tolist(), stop[g].tolist(), strict=True)) for g in groups], b""], pa.binary()),
-            "spans": pa.array([*[b""] * len(groups), _spans(first[settled], stop[settled]).tobytes()], pa.binary()),
+            "spans": pa.array([*[b""] * len(groups), spans.tobytes()], pa.binary()),
         })
 
     def compare(table: pa.Table) -> pa.Table:
