@@ -212,6 +212,19 @@ def test_licenses_have_spans(spark):
     assert texts[0][1].encode()[found[0]["start"] : found[0]["end"]].decode() == notice
 
 
+def test_every_license_notice_in_a_list_is_found():
+    line = "Licensed under the MIT License"
+    full = license_scan.TEMPLATES["GPL-3.0"][1]
+    scanner = license_scan.Scanner(license_scan.TEMPLATES)
+    for text, license, notice, count in (
+        ("\n".join([line] * 4), "MIT", line, 4),
+        ("\n".join(f"{name}: {line}." for name in ("left-pad", "right pad", "é", "x")), "MIT", line, 4),
+        (f"{full[:60]} {'a b c d e f g h i j k l m n'} {full}", "GPL-3.0", full, 1),
+    ):
+        found = [text.encode()[a:b].decode() for name, _, a, b in scanner.search(text.encode()) if name == license]
+        assert found == [notice] * count
+
+
 def test_pipeline_keeps_columns_and_copes_with_odd_and_empty_input(spark, odd, docs):
     for start in (docs.select(*[c.split()[0] for c in SCHEMA.split(", ")]), docs.limit(0)):
         current = start

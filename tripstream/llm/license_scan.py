@@ -8,6 +8,7 @@ tells how much of the template is there, and from where to where.
 
 from __future__ import annotations
 
+from bisect import bisect, insort
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -79,21 +80,55 @@ def fingerprints(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def align(template: list[bytes], words: list[bytes], shift: int) -> tuple[int, int, int]:
-    """Matched words, and the first and last of ``words`` in the best alignment within the band around ``shift``."""
-    nothing = (0, -1, -1)
+    """Matched words, and the first and last of ``words`` in the best alignment within the band around ``shift``.
+
+    Of alignments with equally many matched words, a short one is best.
+    """
+    # Matched words, the first one's place and the last one's, negated: the larger, the better.
+    nothing = (0, -1, 1)
     before = [nothing] * (2 * BAND + 2)
     for i, wanted in enumerate(template):
         row = [nothing] * (2 * BAND + 2)
         for k in range(2 * BAND + 1):
             at = i + shift + k - BAND
-            best = max(row[k - 1] if k else nothing, before[k + 1], key=lambda x: x[0])
+            best = max(row[k - 1] if k else nothing, before[k + 1])
             if 0 <= at < len(words) and words[at] == wanted:
                 matched, first, _ = before[k]
-                if matched + 1 > best[0]:
-                    best = (matched + 1, first if matched else at, at)
+                best = max(best, (matched + 1, first if matched else at, -at))
             row[k] = best
         before = row
-    return max(before, key=lambda x: x[0])
+    matched, first, last = max(before, key=lambda x: (x[0], x[1] + x[2]))
+    return matched, first, -last
+
+
+def notices(template: list[bytes], words: list[bytes], hits: set[tuple[int, int]]) -> list[tuple[int, int, float]]:
+    """First word, last word and covered share of every notice that follows a template.
+
+    ``hits`` are words where a fingerprint of the template stands, each with
+    the word where the template would begin.  Each is compared, unless it
+    lies in a notice already found.
+    """
+    found: list[tuple[int, int, float]] = []
+    tried = set()
+    for word, start in sorted(hits):
+        while True:
+            after = bisect(found, (word, len(words)))
+            low = found[after - 1][1] + 1 if after else 0
+            high = found[after][0] if after < len(found) else len(words)
+            if word < low or (start, low, high) in tried:
+                break
+            tried.add((start, low, high))
+            low = max(low, start - BAND)
+            near = words[low : min(high, start + len(template) + BAND)]
+            # No alignment matches more words than occur at all.
+            present = set(near)
+            if sum(w in present for w in template) < LEAST_COVERED * len(template):
+                break
+            matched, first, last = align(template, near, start - low)
+            if matched < LEAST_COVERED * len(template):
+                break
+            insort(found, (low + first, low + last, matched / len(template)))
+    return found
 
 
 class Scanner:
@@ -104,43 +139,37 @@ class Scanner:
         found = [(h, i, p) for i, (_, t) in enumerate(self.templates) for h, p in zip(*fingerprints(np.frombuffer(t, np.uint8)), strict=True)]
         found.sort()
         self.hashes = np.array([h for h, _, _ in found], np.uint64)
-        self.entries = [(i, int(p)) for _, i, p in found]
+        # The word in which the middle of the window lies.
+        self.entries = [(i, self.templates[i][1].count(b" ", 0, int(p) + GRAM // 2 + 1)) for _, i, p in found]
 
     def search(self, text: bytes) -> list[tuple[str, float, int, int]]:
         """License, covered share, start and end in bytes of every notice in a text."""
         plain, origin = normalised(text)
         hashes, places = fingerprints(plain)
         low, high = np.searchsorted(self.hashes, hashes, "left"), np.searchsorted(self.hashes, hashes, "right")
-        begins = defaultdict(list)
+        hits = defaultdict(set)
+        word_at = np.cumsum(plain == 32)
         for hit in np.flatnonzero(high > low).tolist():
+            word = int(word_at[places[hit] + GRAM // 2])
             for template, at in self.entries[low[hit] : high[hit]]:
-                begins[template].append(int(places[hit]) - at)
-        best: dict[tuple[str, int], tuple[str, float, int, int]] = {}
-        for template, starts in begins.items():
-            name, wanted = self.templates[template]
-            reach, done = 8 * BAND, -1 << 60
-            for start in sorted(starts):
-                if start - done <= reach:
-                    continue
-                done = start
-                found = self._compare(plain, wanted, start, reach)
-                if found:
-                    covered, a, b = found
-                    span = (name, covered, int(origin[a]), int(origin[b - 1]) + 1)
-                    best[name, span[3]] = max(best.get((name, span[3]), span), span, key=lambda s: (s[1], s[3] - s[2]))
-        return sorted(best.values(), key=lambda s: s[2:])
-
-    @staticmethod
-    def _compare(plain: np.ndarray, wanted: bytes, start: int, reach: int) -> tuple[float, int, int] | None:
-        low = max(0, start - reach)
-        window = plain[low : start + len(wanted) + reach].tobytes()
-        words, template = window.split(b" "), wanted.split()
-        shift = window[: max(0, start - low)].count(b" ")
-        matched, first, last = align(template, words, shift)
-        if matched < LEAST_COVERED * len(template):
-            return None
+                hits[template].add((word, word - at))
+        if not hits:
+            return []
+        words = plain.tobytes().split(b" ")
         ends = np.cumsum([len(w) + 1 for w in words]) - 1
-        return matched / len(template), low + int(ends[first]) - len(words[first]), low + int(ends[last])
+        spans = []
+        for template, own in hits.items():
+            name, wanted = self.templates[template]
+            for first, last, covered in notices(wanted.split(), words, own):
+                a, b = int(ends[first]) - len(words[first]), int(ends[last])
+                spans.append((name, covered, int(origin[a]), int(origin[b - 1]) + 1))
+        # A notice can follow several templates of its license; the best match counts.
+        taken: dict[str, list[tuple[int, int, float]]] = defaultdict(list)
+        for name, covered, a, b in sorted(spans, key=lambda s: (-s[1], s[2] - s[3])):
+            after = bisect(taken[name], (a, b))
+            if (not after or taken[name][after - 1][1] <= a) and (after == len(taken[name]) or b <= taken[name][after][0]):
+                taken[name].insert(after, (a, b, covered))
+        return sorted(((name, covered, a, b) for name, own in taken.items() for a, b, covered in own), key=lambda s: s[2:])
 
 
 def find_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None) -> DataFrame:
