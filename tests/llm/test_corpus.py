@@ -225,6 +225,13 @@ def test_every_license_notice_in_a_list_is_found():
         assert found == [notice] * count
 
 
+def test_short_license_notice_is_found_wherever_it_stands():
+    scanner = license_scan.Scanner(license_scan.TEMPLATES)
+    for i in range(50):
+        text = f"{prose(i, i)} ALL rights\nreserved. {prose(i + 50, 9)}; small rights reserved".encode()
+        assert [(name, text[a:b]) for name, _, a, b in scanner.search(text)] == [("All-Rights-Reserved", b"ALL rights\nreserved")]
+
+
 def test_pipeline_keeps_columns_and_copes_with_odd_and_empty_input(spark, odd, docs):
     for start in (docs.select(*[c.split()[0] for c in SCHEMA.split(", ")]), docs.limit(0)):
         current = start

@@ -48,6 +48,7 @@ TEMPLATES = {
     "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License"],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "All-Rights-Reserved": ["All rights reserved"],
 }
 
 
@@ -136,7 +137,9 @@ class Scanner:
 
     def __init__(self, templates: dict[str, list[str]]) -> None:
         self.templates = [(name, normalised(t.encode())[0].tobytes()) for name, texts in templates.items() for t in texts]
-        found = [(h, i, p) for i, (_, t) in enumerate(self.templates) for h, p in zip(*fingerprints(np.frombuffer(t, np.uint8)), strict=True)]
+        # Only texts of this length always share a fingerprint; shorter ones are looked up as they are.
+        self.short = [i for i, (_, t) in enumerate(self.templates) if len(t) < GRAM + WINNOW - 1]
+        found = [(h, i, p) for i, (_, t) in enumerate(self.templates) if i not in self.short for h, p in zip(*fingerprints(np.frombuffer(t, np.uint8)), strict=True)]
         found.sort()
         self.hashes = np.array([h for h, _, _ in found], np.uint64)
         # The word in which the middle of the window lies.
@@ -153,9 +156,16 @@ class Scanner:
             word = int(word_at[places[hit] + GRAM // 2])
             for template, at in self.entries[low[hit] : high[hit]]:
                 hits[template].add((word, word - at))
+        whole = plain.tobytes()
+        for template in self.short:
+            at = whole.find(self.templates[template][1])
+            while at >= 0:
+                word = int(word_at[at])
+                hits[template].add((word, word))
+                at = whole.find(self.templates[template][1], at + 1)
         if not hits:
             return []
-        words = plain.tobytes().split(b" ")
+        words = whole.split(b" ")
         ends = np.cumsum([len(w) + 1 for w in words]) - 1
         spans = []
         for template, own in hits.items():
