@@ -1,7 +1,9 @@
-"""Corpus jobs over a table folder with ``documents``, ``pages`` and ``benchmark``."""
+"""Corpus jobs over a table folder with ``documents``, ``pages``, ``benchmark`` and ``embeddings``."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,10 @@ from tripstream.llm import (
     sharding,
     simhash,
     suffix_dedup,
+    token_links,
     url_lists,
+    vector_forest,
+    whitening,
 )
 from tripstream.llm.common import read_table
 
@@ -96,3 +101,35 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """License notices in documents, with matched coverage and place."""
     return license_scan.find_licenses(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def near_copy_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings with their number of near copies, and which of each group to keep."""
+    vectors = read_table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return vector_forest.link_near(vectors, cosine=0.9).select(
+        F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept")
+    )
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer align in every document.
+
+    ``tokenizers`` is the folder with the two vocabulary files; it defaults to
+    the environment variable TOKENIZER_DIR.
+    """
+    files = tokenizers or os.environ["TOKENIZER_DIR"]
+    docs = read_table(spark, folder, "documents").select(F.col("doc_id").alias("key"), "text")
+    linked = token_links.link_tokens(docs, os.path.join(files, "byte_bpe_50k.json"), os.path.join(files, "piece_bpe_32k.model"))
+    return linked.withColumnsRenamed({"key": "doc_id", "groups": "groups_sha256"})
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings on their 32 leading components, each scaled to variance one.
+
+    Entries are taken as whole 64ths, moved up by a million, so sums over the
+    table are exact.  Vectors with null or non-finite entries are left out.
+    """
+    finite = F.forall("embedding", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
+    vectors = read_table(spark, folder, "embeddings").where(finite)
+    x = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    return whitening.whiten(vectors.select(F.col("vec_id").alias("key"), x.alias("x")), count=32).withColumnRenamed("key", "vec_id")
