@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.timefn import floor_div, wall_clock_from_epoch_seconds, wall_epoch_micros, wall_epoch_seconds
+from ..operators import proximity
 from ..operators.trips import distinct_trips
 from ..session import table
 from ..sources import tables
@@ -81,3 +82,9 @@ def pooled_trip_savings(spark: SparkSession, folder: str) -> DataFrame:
     )
     runs = _numbered_runs(in_hours.drop("run"), pair, "first", "last").groupBy(*pair, "run").agg(F.sum("n").alias("n"))
     return runs.groupBy(*pair).agg(F.sum("n").alias("n_trips"), F.sum(floor_div("n", 2)).alias("n_saved"))
+
+
+def nearest_free_vehicles(spark: SparkSession, folder: str) -> DataFrame:
+    """For every trip start, the three nearest vehicles whose own trip ended within the hour before."""
+    pings = tables.read_pings(spark, table(folder, "gps_pings")).select("trip_id", "seq", "timestamp", "lat", "lon")
+    return proximity.nearest_free(proximity.trip_ends(pings))

@@ -9,6 +9,7 @@ from ..functions.geo import outline_area, parse_geojson_outline, ring_signed_are
 from ..functions.timefn import duration_seconds, floor_to_hour
 from ..operators.enrich import zone_features
 from ..operators.joins import bounded_broadcast
+from ..operators.overlay import shared_areas
 from ..operators.spatial import with_containing_features
 from ..operators.trajectory import ping_count
 from ..operators.trips import distinct_trips
@@ -99,6 +100,11 @@ def zone_bounds(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def zone_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Zones whose outlines overlap, as positions there count in both, and how much area they share."""
+    return shared_areas(zone_features(_zone_table(spark, folder)))
+
+
 def _zone_names(zones: DataFrame) -> DataFrame:
     return bounded_broadcast(zones.select("feature_id", "LocationID", "zone"))
 
