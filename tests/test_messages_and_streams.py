@@ -136,7 +136,8 @@ def test_restart_adds_only_new_files(spark, odd):
     q2 = ing.start_ingest(ing.read_event_stream(spark, landing), served, ckpt)
     q2.awaitTermination()
     assert ing.read_served(spark, served).count() == len(_served_expected(odd))
-    assert ing.malformed_count(q1, "ingest") + ing.malformed_count(q2, "ingest") == topic.count() - len(_served_expected(odd))
+    counts = ing.batch_counts(spark, served).agg(F.sum("malformed"), F.sum("records")).first()
+    assert tuple(counts) == (topic.count() - len(_served_expected(odd)), topic.count())
 
 
 def test_dead_letter_and_served_split(spark, odd):
@@ -228,3 +229,28 @@ def test_numbers_that_are_not_finite_survive_encoding(spark):
     sent = spark.sql(f"SELECT {values}").select(encode_event().cast("binary").alias("value"))
     back = decode_frame(sent).first()
     assert back["ok"] and math.isnan(back["lat"]) and back["lon"] == -math.inf
+
+
+def test_counts_of_unusable_records_cover_more_batches_than_progress_keeps(spark):
+    # Made-up records, one file each, every third of them not JSON.
+    at = dt.datetime(2026, 3, 6, tzinfo=dt.timezone.utc)
+    values = [b"broken" if i % 3 == 0 else b'{"timestamp": 1}' for i in range(110)]
+    landing, served, ckpt = run_dir(spark, "landing"), run_dir(spark, "served"), run_dir(spark, "ckpt")
+    rows = [("vehicle_positions", 0, i, at, 0, None, v) for i, v in enumerate(values)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).repartitionByRange(len(rows), "offset").write.parquet(landing)
+    stream = tables.file_stream(spark, landing, MESSAGE_SCHEMA, max_files=1)
+    ing.start_ingest(stream, served, ckpt).awaitTermination()
+    counts = ing.batch_counts(spark, served)
+    assert counts.count() > 100
+    assert counts.agg(F.sum("malformed")).first()[0] == sum(v == b"broken" for v in values)
+
+
+def test_decoder_rejects_numbers_that_json_does_not_have(spark):
+    # Made-up values at the edge of what a lenient reader takes.
+    values = [
+        b'{"timestamp": 5, "lat": -INF}', b'{"timestamp": 5, "lat": +Infinity}', b'{"timestamp": +5}', b'{"timestamp": 5, "lat": INF}',
+        b'{"timestamp": 5, "lat": -Infinity, "note": "+INF \\" +1"}', b'{"timestamp": 5e+3}', b'{"timestamp": "NaN", "x": {"timestamp": 5}}',
+        b'{"timestamp": NaN, "x": "timestamp"}', b'{"timestamp": 5, "lat": "NaN", "lon": NaN}',
+    ]
+    got = decode_frame(spark.createDataFrame([(v,) for v in values], "value binary")).select("reason", *FIELDS).collect()
+    assert [repr(tuple(r)) for r in got] == [repr(decode(v)) for v in values]

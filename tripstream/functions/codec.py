@@ -37,9 +37,12 @@ def _one_field(text: Column, name: str) -> Column:
 
 
 def _number(text: Column, name: str, parsed: Column) -> Column:
-    """``parsed`` unless it came from a quoted ``"NaN"`` or ``"Infinity"``, which is a string and no number."""
-    finite = F.abs(parsed) < float("inf")
-    return F.when(finite | text.rlike(rf'"{name}"\s*:\s*[^"\s]'), parsed)
+    """``parsed`` unless it came from a quoted ``"NaN"`` or ``"Infinity"``, which is a string and no number.
+
+    Read as text, a number that isn't finite keeps its quotes and a string doesn't.
+    """
+    as_text = F.from_json(text, f"`{name}` STRING", {"allowNonNumericNumbers": "true"})[name]
+    return F.when(F.abs(parsed) < float("inf"), parsed).when(parsed.isNotNull() & as_text.startswith('"'), parsed)
 
 
 def is_json_object(text: Column) -> Column:
@@ -47,13 +50,16 @@ def is_json_object(text: Column) -> Column:
 
     Spark's reader stops after the first value and tolerates what follows, so
     the text is read as the first of two list elements; anything that breaks
-    out of its place leaves the second one unreadable.
+    out of its place leaves the second one unreadable.  The reader also takes
+    numbers such as ``+1``, ``+Infinity`` and ``-INF``, which JSON writers don't use.
     """
+    unquoted = F.regexp_replace(text, r'(?s)"[^"\\]*+(?:\\.[^"\\]*+)*+"', '""')
+    foreign = (text.contains("INF") | text.contains("+")) & unquoted.rlike(r"(?<![eE])\+|INF")
     listed = F.from_json(
         F.concat(F.lit("["), text, F.lit(',{"__end":true}]')), "array<struct<__end:boolean>>",
         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"},
     )
-    whole = (F.size(listed) == 2) & F.get(listed, 1)["__end"] & text.rlike(r"^\s*\{")
+    whole = (F.size(listed) == 2) & F.get(listed, 1)["__end"] & text.rlike(r"^\s*\{") & ~foreign
     return F.coalesce(whole, F.lit(False))
 
 
