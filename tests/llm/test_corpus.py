@@ -247,3 +247,33 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert suffix_dedup.without_repeats(none).count() == chunk_dedup.repeated_passages(none).count() == 0
     assert language_model.score_texts(none).count() == license_scan.find_licenses(none).count() == 0
+
+
+def test_chunk_dedup_finds_planted_passages_and_short_copies(spark):
+    texts, kinds = [], []
+
+    def add(kind, *parts):
+        texts.append((len(texts), " ".join(parts)))
+        kinds.append(kind)
+
+    for i in range(400):
+        n, passage = (20, 25, 30, 51)[i % 4], prose(10_000 + i, (20, 25, 30, 51)[i % 4])
+        add("", prose(20_000 + i, 40), passage, prose(30_000 + i, 40))
+        add(f"{n} words", prose(40_000 + i, 23), passage, prose(50_000 + i, 31))
+    for i in range(60):
+        add("", prose(60_000 + i, 3 + i % 9))
+        add("short copy", prose(60_000 + i, 3 + i % 9))
+        add("", prose(61_000 + i, 20), *["word%d" % i] * 300, prose(62_000 + i, 9))
+        add("one word", prose(63_000 + i, 13), *["word%d" % i] * 300, prose(64_000 + i, 20))
+    found = chunk_dedup.repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    ids = {r["doc_id"] for r in found}
+    caught = {k: np.mean([i in ids for i, own in enumerate(kinds) if own == k]) for k in set(kinds)}
+    assert caught.pop("") == 0
+    assert min(caught.values()) >= 0.9, caught
+    for r in found:
+        if kinds[r["doc_id"]] == "51 words":
+            before, after = len(prose(40_000 + r["doc_id"] // 2, 23)), len(prose(50_000 + r["doc_id"] // 2, 31))
+            assert abs(r["start"] - before) < 60
+            assert abs(len(texts[r["doc_id"]][1]) - after - r["end"]) < 60
+        if kinds[r["doc_id"]] == "short copy":
+            assert (r["start"], r["end"]) == (0, len(texts[r["doc_id"]][1])) or r["end"] > chunk_dedup.LEAST_PASSAGE
