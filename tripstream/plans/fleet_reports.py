@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.timefn import floor_div, wall_clock_from_epoch_seconds, wall_epoch_micros, wall_epoch_seconds
 from ..operators import proximity
 from ..operators.trips import distinct_trips
-from ..session import table
+from ..session import cut_lineage, table
 from ..sources import tables
 
 HOUR_MICROS = 3_600_000_000
@@ -88,3 +88,47 @@ def nearest_free_vehicles(spark: SparkSession, folder: str) -> DataFrame:
     """For every trip start, the three nearest vehicles whose own trip ended within the hour before."""
     pings = tables.read_pings(spark, table(folder, "gps_pings")).select("trip_id", "seq", "timestamp", "lat", "lon")
     return proximity.nearest_free(proximity.trip_ends(pings))
+
+
+def _taken_vehicles(trips: DataFrame) -> DataFrame:
+    """Each trip ``(trip_id, date, pu, do, start, end)`` with the trip whose waiting vehicle it takes, or null.
+
+    Vehicles wait in line.  A running count of arrivals less departures falls
+    to a new low exactly when a trip finds none waiting, so those trips are
+    known without going through the line, and the nth of the others takes the
+    nth arrival.  A window holds what a zone sees in a day.
+    """
+    event = lambda zone, at, step: F.struct(F.col(zone).alias("zone"), F.col(at).alias("at"), F.lit(step).alias("step"))
+    # At one moment trips leave first, as a vehicle must have arrived before.
+    events = trips.select("trip_id", "date", F.inline(F.array(event("pu", "start", -1), event("do", "end", 1))))
+    line = Window.partitionBy("date", "zone").orderBy("at", "step", "trip_id").rowsBetween(Window.unboundedPreceding, 0)
+    counted = events.withColumns({"net": F.sum("step").over(line), "left": F.count_if(F.col("step") < 0).over(line), "arrived": F.count_if(F.col("step") > 0).over(line)})
+    lows = counted.withColumn("unserved", -F.least(F.lit(0), F.min("net").over(line)))
+    before = F.coalesce(F.lag("unserved").over(Window.partitionBy("date", "zone").orderBy("at", "step", "trip_id")), F.lit(0))
+    placed = cut_lineage(lows.withColumn("served", F.col("unserved") == before))
+    leaving = placed.where("step < 0").select("trip_id", "date", "zone", F.when(F.col("served"), F.col("left") - F.col("unserved")).alias("place"))
+    waiting = placed.where("step > 0").select("date", "zone", F.col("arrived").alias("place"), F.col("trip_id").alias("previous_trip_id"))
+    return leaving.join(waiting, ["date", "zone", "place"], "left").select("trip_id", "date", "previous_trip_id")
+
+
+def vehicle_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's trips linked into runs of single vehicles, with as few vehicles as possible.
+
+    A trip takes the vehicle that has waited longest in its pickup zone.  Runs
+    are then numbered by jumping back over ever more trips at once.
+    """
+    columns = ["PULocationID", "DOLocationID", "tpep_pickup_datetime", "tpep_dropoff_datetime"]
+    trips = distinct_trips(tables.read_trips(spark, table(folder, "trip_records")), columns).dropna().select(
+        "trip_id", F.to_date("tpep_pickup_datetime").alias("date"), F.col("PULocationID").alias("pu"), F.col("DOLocationID").alias("do"),
+        wall_epoch_micros("tpep_pickup_datetime").alias("start"), wall_epoch_micros("tpep_dropoff_datetime").alias("end"),
+    ).where("end >= start")
+    linked = cut_lineage(_taken_vehicles(trips))
+    runs = linked.select("*", F.coalesce("previous_trip_id", "trip_id").alias("back"), F.col("previous_trip_id").isNotNull().cast("int").alias("steps"))
+    while True:
+        further = runs.select(F.col("trip_id").alias("back"), F.col("back").alias("next"), F.col("steps").alias("more"))
+        runs = cut_lineage(runs.join(further, "back").select("trip_id", "date", "previous_trip_id", F.col("next").alias("back"), (F.col("steps") + F.col("more")).alias("steps"), "more"))
+        if runs.where("more > 0").isEmpty():
+            return runs.select(
+                "trip_id", F.col("date").alias("pickup_date"), F.col("back").alias("vehicle_id"), (F.col("steps") + 1).cast("int").alias("trip_no"), "previous_trip_id"
+            )
+        runs = runs.drop("more")

@@ -10,11 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators.trips import distinct_trips
+from ..functions.timefn import floor_div
+from ..operators.trips import distinct_trips, with_duration
 from ..session import cut_lineage, table
 from ..sources import tables
+from .trip_reports import order_statistics
 
 DAMPING = 0.85
+# A chain's cost is its time in these units plus its number of legs.
+LEGS_UNIT = 1 << 20
 
 
 def _flows(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,3 +121,43 @@ e AS (SELECT a, b FROM p UNION SELECT b, a FROM p),
 r(node, reach) AS (SELECT node, node FROM n UNION SELECT r.node, e.b FROM r JOIN e ON e.a = r.reach)
 SELECT CAST(node AS INTEGER) AS LocationID, CAST(min(reach) AS INTEGER) AS component FROM r GROUP BY node
 """
+
+
+def quickest_chains(legs: DataFrame) -> DataFrame:
+    """The least total ``time`` over chains of ``legs (src, dst, time)``, and the fewest legs with that time.
+
+    Each round joins all chains found so far end to end, so they double in
+    length; no chain has more legs than there are nodes.  Of each pair only the
+    best chain is kept.  Its cost is one number, time above legs, so costs add
+    up and compare like numbers.
+    """
+    chains = cut_lineage(legs.select("src", "dst", (F.col("time").cast("long") * LEGS_UNIT + 1).alias("cost")))
+    while True:
+        first = chains.select("src", F.col("dst").alias("via"), F.col("cost").alias("a"))
+        second = chains.select(F.col("src").alias("via"), "dst", F.col("cost").alias("b"))
+        longer = first.join(second, "via").where("src <> dst").select("src", "dst", (F.col("a") + F.col("b")).alias("cost"), F.lit(None).cast("long").alias("before"))
+        known = chains.select("*", F.col("cost").alias("before"))
+        better = cut_lineage(known.union(longer).groupBy("src", "dst").agg(F.min("cost").alias("cost"), F.min("before").alias("before")))
+        chains = better.select("src", "dst", "cost")
+        if better.where(~F.col("cost").eqNullSafe(F.col("before"))).isEmpty():
+            return chains.select("src", "dst", floor_div("cost", LEGS_UNIT).alias("total"), F.pmod("cost", F.lit(LEGS_UNIT)).cast("int").alias("legs"))
+
+
+def zone_travel_times(spark: SparkSession, folder: str, min_trips: int = 5, max_seconds: int = 10800) -> DataFrame:
+    """Travel time between all zones that trips connect, directly or over other zones.
+
+    A pair with enough trips has their median duration.  Others have the
+    quickest chain of such pairs.
+    """
+    columns = ["PULocationID", "DOLocationID", "tpep_pickup_datetime", "tpep_dropoff_datetime"]
+    trips = with_duration(distinct_trips(tables.read_trips(spark, table(folder, "trip_records")), columns))
+    pair = ["PULocationID", "DOLocationID"]
+    counted = trips.where((F.col("PULocationID") != F.col("DOLocationID")) & F.col("d").between(1, max_seconds)).groupBy(*pair, "d").agg(F.count("*").alias("c"))
+    medians = order_statistics(counted, pair, "d", "c", {"time": (1, 2)}).where(F.col("n_trips") >= min_trips)
+    legs = cut_lineage(medians.select(F.col("PULocationID").alias("src"), F.col("DOLocationID").alias("dst"), "time"))
+    best = quickest_chains(legs).join(legs, ["src", "dst"], "left")
+    direct = F.col("time").isNotNull()
+    return best.select(
+        F.col("src").alias("PULocationID"), F.col("dst").alias("DOLocationID"), F.coalesce(F.col("time").cast("long"), "total").alias("travel_s"),
+        F.when(direct, 1).otherwise(F.col("legs")).alias("n_legs"),
+    )

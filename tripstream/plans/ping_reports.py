@@ -13,7 +13,7 @@ from ..functions.timefn import hour_of, instant_seconds, minute_of, second_of
 from ..operators import publish as pub
 from ..operators import slices
 from ..session import run_dir, table
-from ..sources import tables
+from ..sources import area_table, tables
 from ..sources.schemas import EVENT_FIELDS
 from .trajectories import minute_of_week_grid
 
@@ -21,6 +21,8 @@ from .trajectories import minute_of_week_grid
 REPLAY_AT = dt.datetime(2026, 3, 13, 21, 41, tzinfo=dt.timezone.utc)
 REPLAY_WINDOW = (dt.datetime(2026, 3, 13, 21, 0), dt.datetime(2026, 3, 13, 22, 0))
 DISPATCH_POINT = (-73.95, 40.70)
+# Ranges of longitude and latitude.
+SMALL_AREA = ((-74.00, -73.95), (40.65, 40.70))
 
 
 def _pings(spark: SparkSession, folder: str) -> DataFrame:
@@ -379,3 +381,13 @@ SLICE_MINUTE_SQL = _SLICE_SQL
 def encode_events(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON message text of every publishable ping of Friday 21:41, moved to 2026-03-13."""
     return pub.event_messages(_replay_slice(spark, folder), pub.day_start_millis(REPLAY_AT.date()))
+
+
+def pings_in_area(spark: SparkSession, folder: str) -> DataFrame:
+    """All stored pings of a small area over all dates, from a copy of the table laid out by place."""
+    path = run_dir(spark, "pings-by-area")
+    area_table.write_by_area(_pings(spark, folder), path)
+    return area_table.pings_in_box(spark, path, *SMALL_AREA)
+
+
+PINGS_IN_AREA_SQL = "SELECT * FROM gps_pings WHERE lon BETWEEN -74.00 AND -73.95 AND lat BETWEEN 40.65 AND 40.70"
