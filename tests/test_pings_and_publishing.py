@@ -1,8 +1,10 @@
 """Ping-table slices, reports and publishing against DuckDB statements, plus hand-built publishing cases."""
 
 import datetime as dt
+import glob
 import json
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,12 +13,14 @@ from tripstream.functions.codec import decode_frame
 from tripstream.operators import publish as pub
 from tripstream.operators import slices
 from tripstream.plans import ping_reports
+from tripstream.session import run_dir
+from tripstream.sources import tables
 from tripstream.sources.schemas import PING_SCHEMA
 
 PING_REPORTS = [
     "slice_hours", "bucket_by_second", "order_by_second", "minute_of_week_load", "ping_quality_report",
     "ping_grid_density", "trip_summary_from_pings", "ping_sequence_gaps", "ping_revenue_by_hour",
-    "nearest_pings", "ping_speeds", "write_ping_table", "publish_minute", "publish_to_topic", "publish_window",
+    "nearest_pings", "ping_speeds", "write_ping_table", "publish_minute", "publish_to_topic", "publish_window", "pings_in_area",
 ]
 
 
@@ -124,3 +128,15 @@ def test_sequence_gaps_on_hand_made_trips(spark, tmp_path):
     gaps = sorted(tuple(r) for r in ping_reports.ping_sequence_gaps(spark, str(folder)).collect())
     assert gaps == [(1, 3, 2), (1, 7, 2), (3, 1, 9)]
     assert_same_rows(ping_reports.ping_sequence_gaps(spark, str(folder)), duck(str(folder)), ping_reports.PING_SEQUENCE_GAPS_SQL)
+
+
+def test_a_minute_slice_reads_few_row_groups(spark):
+    path = run_dir(spark, "pings")
+    values = {"trip_id": F.col("id"), "day_of_week": F.lit(6), "hour": (F.rand(1) * 24).cast("int"), "minute": (F.rand(2) * 60).cast("int"), "lat": F.rand(3)}
+    pings = spark.range(60_000).select(*(values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in PING_SCHEMA.fields))
+    tables.write_pings(pings.coalesce(1), path, row_group_bytes=32 * 1024)
+    files = glob.glob(f"{path.removeprefix('file:')}/day_of_week=6/*.parquet")
+    groups = [{c["path_in_schema"]: c["statistics"] for c in g["columns"]} for f in files for g in pq.read_metadata(f).to_dict()["row_groups"]]
+    touched = [g for g in groups if g["hour"]["min"] <= 21 <= g["hour"]["max"] and (g["hour"]["min"] < g["hour"]["max"] or g["minute"]["min"] <= 41 <= g["minute"]["max"])]
+    assert len(groups) > 20
+    assert 0 < len(touched) <= 3

@@ -1,11 +1,13 @@
 """Zone geometry reports, point-in-zone joins, graph ranks, clustering and the fare fit, against brute force."""
 
 import json
+from fractions import Fraction
 
 import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tripstream.plans import graphs, models, zone_reports
 
@@ -27,9 +29,11 @@ def _signed(r):
 
 
 def _region(polys):
-    area = mx = my = 0.0
+    """Area and moments of an outline in exact fractions."""
+    area = mx = my = Fraction(0)
     for poly in polys:
-        for i, r in enumerate(poly):
+        for i, own in enumerate(poly):
+            r = [(Fraction(x), Fraction(y)) for x, y, *_ in own]
             a = _signed(r)
             sign = (1 if a > 0 else -1) * (1 if i == 0 else -1)
             area += sign * a
@@ -60,16 +64,16 @@ def test_zone_quality_and_bounds(spark, odd):
         assert r["n_parts"] == len(polys)
         assert r["n_rings"] == sum(len(p) for p in polys)
         assert r["n_vertices"] == sum(len(rg) for p in polys for rg in p)
-        assert r["area"] == pytest.approx(area, rel=1e-9, abs=1e-15)
+        assert r["area"] == pytest.approx(float(area), rel=1e-11, abs=1e-15)
         expected_problem = "zero_area" if r["area"] == 0 else ("repeated_id" if per_id[z["LocationID"]] > 1 else None)
         assert r["problem"] == expected_problem
         b = bounds[key]
         xs = [v[0] for p in polys for rg in p for v in rg]
         ys = [v[1] for p in polys for rg in p for v in rg]
         assert (b["min_lon"], b["max_lon"], b["min_lat"], b["max_lat"]) == (min(xs), max(xs), min(ys), max(ys))
-        if area:
-            assert b["centroid_lon"] == pytest.approx(mx / area, abs=1e-9)
-            assert b["centroid_lat"] == pytest.approx(my / area, abs=1e-9)
+        if area > 1e-12:
+            assert b["centroid_lon"] == pytest.approx(float(mx / area), abs=1e-11)
+            assert b["centroid_lat"] == pytest.approx(float(my / area), abs=1e-11)
         else:
             assert b["centroid_lon"] is None
 
@@ -200,3 +204,12 @@ def test_absurd_distances_score_high(spark, medium):
     ).fetchall()
     for (trip_id,) in absurd:
         assert scores[trip_id] > 3.0
+
+
+def test_one_more_trip_changes_an_estimate_only_slightly(spark):
+    # A group with a median of 1000 s within a wider one of 500 s.
+    estimates = [r[0] for r in spark.range(1, 60).select(models.blended(F.lit(1000.0), F.col("id"), F.lit(500.0), 5)).collect()]
+    assert estimates == sorted(estimates)
+    assert max(b - a for a, b in zip([500.0, *estimates], estimates, strict=False)) < 100
+    assert estimates[-1] > 950
+    assert spark.range(1).select(models.blended(F.lit(None).cast("long"), F.lit(None).cast("long"), F.lit(500.0), 5)).first()[0] == 500.0

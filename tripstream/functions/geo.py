@@ -44,17 +44,11 @@ def parse_geojson_outline(text) -> Column:
     return outline.cast(OUTLINE)
 
 
-def geojson_type(text) -> Column:
-    """The GeoJSON type of parseable Polygon/MultiPolygon text, else NULL."""
-    text = _col(text)
-    gtype = F.get_json_object(text, "$.type")
-    return F.when(parse_geojson_outline(text).isNotNull(), gtype)
-
-
 def ring_signed_area2(ring) -> Column:
-    """Twice the signed shoelace area of a closed ring."""
+    """Twice the signed shoelace area of a closed ring, measured from its first vertex to keep digits."""
     ring = _col(ring)
-    n = F.size(ring)
+    n, origin = F.size(ring), F.get(ring, 0)
+    x, y = (lambda i, a=axis: F.element_at(ring, i)[a] - origin[a] for axis in ("x", "y"))
     idx = F.sequence(F.lit(0), F.greatest(n - 2, F.lit(0)))
     return F.when(
         n >= 2,
@@ -62,8 +56,8 @@ def ring_signed_area2(ring) -> Column:
             idx,
             F.lit(0.0),
             lambda acc, i: acc
-            + F.element_at(ring, i + 1)["x"] * F.element_at(ring, i + 2)["y"]
-            - F.element_at(ring, i + 2)["x"] * F.element_at(ring, i + 1)["y"],
+            + x(i + 1) * y(i + 2)
+            - x(i + 2) * y(i + 1),
         ),
     ).otherwise(F.lit(0.0))
 

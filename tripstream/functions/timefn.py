@@ -96,10 +96,6 @@ def instant_millis(ts) -> Column:
     return F.unix_millis(_col(ts))
 
 
-def epoch_millis(ts) -> Column:
-    return instant_millis(ts)
-
-
 def ping_timestamp(start_seconds, seq) -> Column:
     """The instant ``seq`` whole seconds after a pickup floored to the second."""
     return F.timestamp_seconds(_col(start_seconds) + _col(seq))

@@ -27,15 +27,6 @@ def with_duration(trips: DataFrame, name: str = "d") -> DataFrame:
     return trips.withColumn(name, duration_seconds("tpep_pickup_datetime", "tpep_dropoff_datetime"))
 
 
-def in_month(ts: Column | str, month_start: dt.date) -> Column:
-    """Wall-clock timestamp inside the calendar month starting at ``month_start``."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    nxt = (month_start.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
-    lo = F.lit(dt.datetime.combine(month_start, dt.time())).cast("timestamp_ntz")
-    hi = F.lit(dt.datetime.combine(nxt, dt.time())).cast("timestamp_ntz")
-    return (ts >= lo) & (ts < hi)
-
-
 def ntz_literal(value: dt.datetime) -> Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
 

@@ -166,14 +166,19 @@ def tip_classifier(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def eta_model(spark: SparkSession, folder: str, min_trips: int = 5) -> DataFrame:
+def blended(own: Column, count: Column, wider: Column, prior: int) -> Column:
+    """A group's own value and that of a wider group, weighed by ``count`` and ``prior``; the wider one if there is no own."""
+    return F.coalesce((own * count + wider * prior) / (count + prior), wider)
+
+
+def eta_model(spark: SparkSession, folder: str, prior_trips: int = 5) -> DataFrame:
     """Arrival-time estimates from the median duration of similar past trips.
 
-    The estimate for a trip is the median training duration of its
-    (pickup zone, drop-off zone, weekday, hour) group when that group has at
-    least ``min_trips`` trips, else of its zone pair, else of its pickup zone,
-    else overall.  Medians come from per-duration counts, so no group is
-    gathered into one task.  Output: held-out trips with actual and estimated
+    The estimate starts from the overall median training duration and moves
+    towards the median of the trip's pickup zone, then of its zone pair, then of
+    its (pair, weekday, hour) group.  A group of ``n`` trips moves it by
+    ``n / (n + prior_trips)``, so one trip more or less changes little.
+    Medians come from per-duration counts, so no group is gathered into one task.  Output: held-out trips with actual and estimated
     seconds.
     """
     t = with_duration(
@@ -185,21 +190,19 @@ def eta_model(spark: SparkSession, folder: str, min_trips: int = 5) -> DataFrame
         F.col("d").alias("actual_s"), _holdout().alias("test"),
     )
     train = t.where(~F.col("test"))
-    levels = [["PULocationID", "DOLocationID", "dow", "hour"], ["PULocationID", "DOLocationID"], ["PULocationID"], []]
+    levels = [[], ["PULocationID"], ["PULocationID", "DOLocationID"], ["PULocationID", "DOLocationID", "dow", "hour"]]
     test = t.where(F.col("test"))
     estimate = None
     for i, key in enumerate(levels):
         per_value = train.groupBy(*key, "actual_s").agg(F.count(F.lit(1)).alias("c"))
-        med = order_statistics(per_value, key, "actual_s", "c", {"m": (1, 2)}).where(F.col("n_trips") >= (min_trips if key else 1))
-        med = med.select(*key, F.col("m").alias(f"m{i}"))
+        medians = order_statistics(per_value, key, "actual_s", "c", {"m": (1, 2)})
         if key:
-            test = test.join(med, key, "left")
-            level = F.col(f"m{i}")
+            test = test.join(medians.select(*key, F.col("m").alias(f"m{i}"), F.col("n_trips").alias(f"n{i}")), key, "left")
+            estimate = blended(F.col(f"m{i}"), F.col(f"n{i}"), estimate, prior_trips)
         else:
-            overall = med.first()
-            level = F.lit(overall[f"m{i}"] if overall else None).cast("long")
-        estimate = level if estimate is None else F.coalesce(estimate, level)
-    return test.select("trip_id", "PULocationID", "DOLocationID", "dow", "hour", "actual_s", estimate.cast("long").alias("estimated_s"))
+            overall = medians.first()
+            estimate = F.lit(overall["m"] if overall else None).cast("double")
+    return test.select("trip_id", "PULocationID", "DOLocationID", "dow", "hour", "actual_s", F.round(estimate).cast("long").alias("estimated_s"))
 
 
 def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,14 +241,15 @@ def _signed_log(value: Column) -> Column:
     return F.signum(value) * F.log1p(F.abs(value))
 
 
-def trip_anomaly_scores(spark: SparkSession, folder: str, accuracy: int = 1000, min_route_trips: int = 10) -> DataFrame:
+def trip_anomaly_scores(spark: SparkSession, folder: str, accuracy: int = 1000, prior_trips: int = 10) -> DataFrame:
     """Robust per-trip anomaly score from distance, duration, fare, speed and route.
 
     Each feature (log scale) is compared with its median and median absolute
-    deviation, taken from approximate quantile sketches: per zone pair when
-    the pair has at least ``min_route_trips`` trips, else over all trips.
+    deviation, taken from approximate quantile sketches: those of the zone pair
+    blended with those of all trips, which count as ``prior_trips`` trips.
     Implied speed is always compared with all trips.  The score is the
-    largest absolute robust z-score, at least 3 for a rare route.  Every trip
+    largest absolute robust z-score, and at least 3 divided by the number of
+    trips on the route.  Every trip
     is scored; a missing value counts as an anomaly.
     """
     t = with_duration(
@@ -267,17 +271,16 @@ def trip_anomaly_scores(spark: SparkSession, folder: str, accuracy: int = 1000,
     dev = x.join(med, key, "left").select("*", *[F.abs(F.col(k) - F.col(f"{k}_med")).alias(f"{k}_dev") for k in routed])
     mad = dev.groupBy(*key).agg(*[F.percentile_approx(f"{k}_dev", 0.5, accuracy).alias(f"{k}_mad") for k in routed])
     scored = dev.join(mad, key, "left")
-    busy = F.col("route_trips") >= min_route_trips
 
     def z(k):
         if k in routed:
-            centre = F.when(busy, F.col(f"{k}_med")).otherwise(F.lit(overall_med[k]))
-            spread = F.when(busy, F.col(f"{k}_mad")).otherwise(F.lit(overall_mad[k]))
+            centre = blended(F.col(f"{k}_med"), F.col("route_trips"), F.lit(overall_med[k]), prior_trips)
+            spread = blended(F.col(f"{k}_mad"), F.col("route_trips"), F.lit(overall_mad[k]), prior_trips)
         else:
             centre, spread = F.lit(overall_med[k]), F.lit(overall_mad[k])
         far = F.abs(F.col(k) - centre) / (1.4826 * F.greatest(spread, F.lit(0.05)))
         return F.coalesce(far, F.lit(MISSING_SCORE)).alias(f"z_{k}")
 
     out = scored.select("trip_id", "PULocationID", "DOLocationID", "route_trips", *[z(k) for k in feats])
-    rare = F.when(F.col("route_trips") < 3, F.lit(3.0)).otherwise(F.lit(0.0))
+    rare = F.coalesce(3.0 / F.col("route_trips"), F.lit(3.0))
     return out.withColumn("score", F.greatest(*[F.col(f"z_{k}") for k in feats], rare))

@@ -58,6 +58,10 @@ def zone_bounds(spark: SparkSession, folder: str) -> DataFrame:
     z = _zone_table(spark, folder).select("LocationID", "zone", parse_geojson_outline("geometry").alias("g"))
     z = z.where(F.col("g").isNotNull())
     verts = F.flatten(F.flatten("g"))
+    # Centroids are measured from the first vertex, as sums over whole coordinates lose digits.
+    origin = F.get(verts, 0)
+    near = lambda v: F.struct((v["x"] - origin["x"]).alias("x"), (v["y"] - origin["y"]).alias("y"))
+    local = F.transform("g", lambda p: F.transform(p, lambda r: F.transform(r, near)))
     xs, ys = F.transform(verts, lambda v: v["x"]), F.transform(verts, lambda v: v["y"])
 
     def ring_moment(r, axis):
@@ -84,19 +88,19 @@ def zone_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
         return F.transform(p, ring_stats)
 
-    parts = F.flatten(F.transform("g", poly_parts))
+    parts = F.flatten(F.transform("local", poly_parts))
     tot = F.aggregate(parts, F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my")),
                       lambda acc, s: F.struct((acc["a"] + s["a"]).alias("a"), (acc["mx"] + s["mx"]).alias("mx"), (acc["my"] + s["my"]).alias("my")))
-    out = z.select(
-        "LocationID", "zone",
+    out = z.withColumn("local", local).select(
+        "LocationID", "zone", origin.alias("origin"),
         F.array_min(xs).alias("min_lon"), F.array_max(xs).alias("max_lon"),
         F.array_min(ys).alias("min_lat"), F.array_max(ys).alias("max_lat"),
         outline_area("g").alias("area"), tot.alias("m"),
     )
     return out.select(
         "LocationID", "zone", "min_lon", "max_lon", "min_lat", "max_lat", "area",
-        F.when(F.col("area") != 0, F.col("m.mx") / F.col("m.a")).alias("centroid_lon"),
-        F.when(F.col("area") != 0, F.col("m.my") / F.col("m.a")).alias("centroid_lat"),
+        F.when(F.col("area") != 0, F.col("origin.x") + F.col("m.mx") / F.col("m.a")).alias("centroid_lon"),
+        F.when(F.col("area") != 0, F.col("origin.y") + F.col("m.my") / F.col("m.a")).alias("centroid_lat"),
     )
 
 

@@ -76,7 +76,7 @@ def read_pings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PING_SCHEMA).parquet(path).select(*PING_COLUMNS)
 
 
-def write_pings(pings: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_pings(pings: DataFrame, path: str, mode: str = "overwrite", row_group_bytes: int = 16 * 1024 * 1024) -> None:
     """Replace the ping table at ``path``, or append to it, one sub-folder per ``day_of_week``.
 
     Each task sorts its own rows by (weekday, hour, minute) before writing,
@@ -89,7 +89,7 @@ def write_pings(pings: DataFrame, path: str, mode: str = "overwrite") -> None:
         pings.select(*PING_COLUMNS)
         .sortWithinPartitions("day_of_week", "hour", "minute", "second")
         .write.mode(mode)
-        .option("parquet.block.size", 16 * 1024 * 1024)
+        .option("parquet.block.size", row_group_bytes)
         .partitionBy("day_of_week")
         .parquet(path)
     )
