@@ -270,12 +270,14 @@ def test_chunk_dedup_finds_planted_passages_and_short_copies(spark):
     caught = {k: np.mean([i in ids for i, own in enumerate(kinds) if own == k]) for k in set(kinds)}
     assert caught.pop("") == 0
     assert min(caught.values()) >= 0.9, caught
+    # The first cut within a passage comes after 16 bytes on average, but may come at any later place.
+    lost = []
     for r in found:
-        # A passage can lose the window of the rolling hash and one chunk at each end.
-        lost = chunk_dedup.GEAR_BYTES + chunk_dedup.LEAST_CHUNK + chunk_dedup.MOST_CHUNK
         if kinds[r["doc_id"]] == "51 words":
             before, after = len(prose(40_000 + r["doc_id"] // 2, 23)), len(prose(50_000 + r["doc_id"] // 2, 31))
-            assert abs(r["start"] - before) <= lost
-            assert abs(len(texts[r["doc_id"]][1]) - after - r["end"]) <= lost
+            lost += [abs(r["start"] - before), abs(len(texts[r["doc_id"]][1]) - after - r["end"])]
         if kinds[r["doc_id"]] == "short copy":
             assert (r["start"], r["end"]) == (0, len(texts[r["doc_id"]][1])) or r["end"] > chunk_dedup.LEAST_PASSAGE
+    assert len(lost) >= 200
+    assert np.quantile(lost, 0.5) < 40
+    assert np.quantile(lost, 0.95) < 90

@@ -23,7 +23,7 @@ GEAR_BYTES = 8
 LEAST_CHUNK = 8
 # One word over and over may never end a chunk.  This size is odd, so such text is cut at all its phases.
 MOST_CHUNK = 61
-# What whole chunks must cover.  The passage itself may reach some 16 bytes further on either side.
+# What whole chunks must cover.  The passage itself reaches further on either side, by some 20 bytes on average.
 LEAST_PASSAGE = 48
 
 
