@@ -225,6 +225,75 @@ def test_every_license_notice_in_a_list_is_found():
         assert found == [notice] * count
 
 
+GNU_HEADER = (
+    "This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1}General Public License "
+    "as published by the Free Software Foundation; either version {2} of the License, or (at your option) any later version."
+)
+BSD_TEXT = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice,
+   this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+{}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES"""
+NO_ENDORSEMENT = """Neither the name of the copyright holder nor the names of its contributors
+may be used to endorse or promote products derived from this software without
+specific prior written permission.
+"""
+NOTICES = {
+    "GPL-2.0": [GNU_HEADER.format("program", "", "2"), "SPDX-License-Identifier: GPL-2.0-or-later"],
+    "GPL-3.0": [GNU_HEADER.format("program", "", "3")],
+    "LGPL-2.1": [GNU_HEADER.format("library", "Lesser ", "2.1")],
+    "LGPL-3.0": [GNU_HEADER.format("library", "Lesser ", "3")],
+    "AGPL-3.0": [GNU_HEADER.format("program", "Affero ", "3")],
+    "BSD-2-Clause": [BSD_TEXT.format("")],
+    "BSD-3-Clause": [BSD_TEXT.format("3. " + NO_ENDORSEMENT), BSD_TEXT.replace("1. ", "* ").replace("2. ", "* ").format("* " + NO_ENDORSEMENT)],
+    "BSD-4-Clause": [BSD_TEXT.format(
+        "3. All advertising materials mentioning features or use of this software must display the following acknowledgement: "
+        "This product includes software developed by the university and its contributors.\n4. " + NO_ENDORSEMENT
+    )],
+    "ISC": ["Licensed under the ISC license", (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED \"AS IS\""
+    )],
+    "0BSD": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted. "
+        "THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES"
+    ],
+    "MIT": ["SPDX-License-Identifier: MIT", "released under the MIT license."],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0 (the \"License\")"],
+    "MPL-1.1": ["The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\")"],
+    "EPL-1.0": ["made available: This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "CC0-1.0": ["To the extent possible under law, Ann Example has waived all copyright and related or neighboring rights to this work."],
+    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License."],
+    "CC-BY-SA-3.0": ["This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License."],
+    "CC-BY-SA-4.0": ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "Licensed under CC BY-SA 4.0"],
+    "CC-BY-NC-ND-4.0": ["This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."],
+}
+
+
+@pytest.mark.parametrize("license", NOTICES)
+def test_license_notice_gets_its_own_name_only(license):
+    scanner = license_scan.Scanner(license_scan.TEMPLATES)
+    for notice in NOTICES[license]:
+        assert [found[0] for found in scanner.search(f"{prose(1, 40)}\n{notice}\n{prose(2, 40)}".encode())] == [license], notice
+
+
+def test_every_template_names_its_license():
+    scanner = license_scan.Scanner(license_scan.TEMPLATES)
+    for license, texts in license_scan.TEMPLATES.items():
+        for text in texts:
+            assert [found[:2] for found in scanner.search(text.encode())] == [(license, 1.0)], text
+
+
+def test_unknown_version_gives_no_license():
+    scanner = license_scan.Scanner(license_scan.TEMPLATES)
+    assert scanner.search(GNU_HEADER.format("program", "", "1").encode()) == []
+    assert scanner.search(b"Licensed under the Example License") == []
+
+
 def test_short_license_notice_is_found_wherever_it_stands():
     scanner = license_scan.Scanner(license_scan.TEMPLATES)
     for i in range(50):
