@@ -10,11 +10,12 @@ import pytest
 from tests.builders import T0, X0, Y0, trip, trip_table, zone_table
 from tests.duck_compare import assert_same_rows, duck
 from tests.plain_decoder import decode
+from tripstream.operators import ping_table
 from tripstream.operators.enrich import zone_features
 from tripstream.operators.ping_table import extend_ping_table
 from tripstream.plans import fleet_reports, message_reports, streaming_jobs, zone_reports
 from tripstream.sources.schemas import PING_SCHEMA
-from tripstream.sources.tables import read_messages
+from tripstream.sources.tables import read_messages, write_pings
 from tripstream.streaming import zone_board
 
 
@@ -122,6 +123,24 @@ def test_extending_the_ping_table_expands_new_trips_only(spark, tmp_path):
     assert Counter(second) == Counter(third)
 
 
+def test_a_load_cut_short_is_loaded_again(spark, tmp_path, monkeypatch):
+    zones, path = zone_features(zone_table(spark)), str(tmp_path / "pings")
+    trips = [trip(i, T0, T0 + dt.timedelta(seconds=3)) for i in range(4)]
+    extend_ping_table(trip_table(spark, trips[:1]), zones, path)
+
+    def cut_short(pings, to):
+        write_pings(pings.where("trip_id = 1 or seq = 0"), to)
+        raise OSError("storage is gone")
+
+    with monkeypatch.context() as failing:
+        failing.setattr(ping_table, "write_pings", cut_short)
+        with pytest.raises(OSError):
+            extend_ping_table(trip_table(spark, trips), zones, path)
+    assert ping_table.read_extended_pings(spark, path).count() == 3
+    after = extend_ping_table(trip_table(spark, trips), zones, path)
+    assert sorted((r["trip_id"], r["seq"]) for r in after.collect()) == [(i, s) for i in range(4) for s in range(3)]
+
+
 def test_live_board_equals_a_batch_count_and_survives_a_restart(spark, small, tmp_path):
     zones = zone_features(spark.read.parquet(f"{small}/taxi_zones.parquet"))
     records = read_messages(spark, f"{small}/gps_messages.parquet")

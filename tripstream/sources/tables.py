@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions.geo import parse_geojson_outline
 from ..session import is_file
@@ -37,6 +41,34 @@ def read_trip_feed(spark: SparkSession, path: str) -> DataFrame:
     return trips.select(key.alias("trip_id"), *trips.columns[1:])
 
 
+def read_trip_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Trip files of all layouts under ``path`` as one table with the declared schema.
+
+    Over the years, columns came and went, changed their type, place or letter
+    case.  Files are grouped by the layout that their footers state, so there is
+    one scan for each layout however many files there are, and filters still
+    reach it.  A column that a file lacks is null, and so is a value that the
+    declared type can't hold.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path")
+    paths = sorted(r["path"] for r in files.collect())
+    if not paths:
+        return spark.createDataFrame([], TRIP_SCHEMA)
+    with ThreadPoolExecutor(16) as pool:
+        layouts = list(pool.map(lambda file: spark.read.parquet(file).schema, paths))
+    grouped: dict[str, tuple[StructType, list[str]]] = {}
+    for file, layout in zip(paths, layouts, strict=True):
+        grouped.setdefault(layout.json(), (layout, []))[1].append(file)
+    return reduce(DataFrame.unionAll, [_as_declared(spark.read.schema(layout).parquet(*own)) for layout, own in grouped.values()])
+
+
+def _as_declared(trips: DataFrame) -> DataFrame:
+    present = {name.lower() for name in trips.columns}
+    return trips.select(*[
+        (F.col(f.name).try_cast(f.dataType) if f.name.lower() in present else F.lit(None).cast(f.dataType)).alias(f.name) for f in TRIP_SCHEMA
+    ])
+
+
 def read_zone_geojson(spark: SparkSession, path: str) -> DataFrame:
     """Zone features of GeoJSON FeatureCollection files, in the form of ``read_zone_table``.
 
