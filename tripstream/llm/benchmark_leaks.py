@@ -19,7 +19,8 @@ from tripstream.operators.joins import bounded_broadcast
 
 WINDOW = 5
 LEAST_COVERED = 0.8
-# Values of the item over distinct pairs of item and document value: 1 if each value has one counterpart.
+# Values of the item or of the document, whichever are fewer, over distinct pairs of the two: 1 if each value has one
+# counterpart on the other side.
 LEAST_CONSISTENT = 0.8
 
 PUNCTUATION = ".,;:!?\"'()[]{}*$%&#|~`_=+/\\-–—…«»“”„‘’¿¡"
@@ -100,7 +101,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_key: Column) -> DataFrame:
         F.get("item_template", i).startswith("<"),
         F.struct(F.get("item_values", i).alias("item"), F.get("values", (F.array_position("windows", w) - 1).cast("int")).alias("doc")),
     )), lambda s: s["doc"].isNotNull())
-    known = F.size(F.array_distinct(F.transform(slots, lambda s: s["item"])))
+    known = F.least(*[F.size(F.array_distinct(slots.getField(side))) for side in ("item", "doc")])
     judged = covered.withColumn("consistent", F.coalesce(known / F.nullif(F.size(F.array_distinct(slots)), F.lit(0)), F.lit(1.0)))
     leaks = judged.where(F.col("consistent") >= LEAST_CONSISTENT)
     # An item can be found both as written and in lower case; the better match counts.
