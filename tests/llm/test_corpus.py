@@ -6,12 +6,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tripstream.llm import (
     benchmark_leaks,
+    blocks,
     chunk_dedup,
     language_model,
     license_scan,
@@ -98,6 +100,18 @@ def test_chunks_find_shifted_passages(docs):
     assert {6, 12, 18, 24, 30, 36, 42, 48, 54, 70, 71} <= found <= {6, 7, 12, 18, 24, 30, 36, 42, 48, 54, 70, 71}
 
 
+def test_corpus_totals_exceed_32_bits(spark):
+    texts = spark.createDataFrame([(i, i, "x") for i in range(2)], "doc long, part int, text string")
+
+    def keys(docs, ends, text):
+        return np.array([5, 1 << 50], np.uint64), np.array([[3_000_000_000, 1], [docs[0], 2]])
+
+    replies = blocks.ask(blocks.pack(texts), keys).toArrow()
+    for block in replies["block"].unique():
+        own = replies.filter(pc.equal(replies["block"], block))
+        assert blocks.answers(own, 2).tolist() == [[6_000_000_000, 2], [1, 4]]
+
+
 def test_language_model_beats_plain_counts_on_held_out_text(spark):
     rng = random.Random(3)
     follows = {w: rng.sample(range(200), 3) for w in range(200)}
@@ -161,6 +175,14 @@ def test_reparameterised_question_is_a_leak(spark):
     assert sorted((r["key"][0], r["item_id"]) for r in found.collect()) == [(1, 1), (2, 1)]
 
 
+def test_one_value_in_every_slot_is_no_leak(spark):
+    question = "a box holds {} red pens and {} blue pens while a bag holds {} red pens with {} green ones and {} caps for {} pupils"
+    items = spark.createDataFrame([(1, question.format(3, 14, 25, 36, 47, 58))], "item_id long, text string")
+    texts = [(1, question.format(*[7] * 6)), (2, question.format(9, 8, 27, 6, 5, 44)), (3, question.format(3, 14, 25, 36, 47, 58))]
+    found = benchmark_leaks.find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), items, F.struct("doc_id"))
+    assert sorted(r["key"][0] for r in found.collect()) == [2, 3]
+
+
 def test_copied_question_is_a_leak_in_any_letter_case(spark):
     items = spark.createDataFrame([(1, ITEM), (2, prose(7, 20).upper())], "item_id long, text string")
     copies = [ITEM.upper(), ITEM.lower(), ITEM.title(), ITEM.upper().replace("12", "40"), prose(7, 20)]

@@ -118,7 +118,7 @@ def ask(
         own = [np.cumsum(_restored(k.as_py(), "<u8"), dtype=np.uint64) for k in table["keys"]]
         counts = np.concatenate([_restored(c.as_py(), "<u4").reshape(len(k), -1) for c, k in zip(table["counts"], own, strict=True)])
         distinct, place = np.unique(np.concatenate(own), return_inverse=True)
-        totals = np.column_stack([np.bincount(place, c) for c in counts.T]).astype("<u4")
+        totals = np.column_stack([np.bincount(place, c) for c in counts.T]).astype("<u8")
         ends = np.cumsum([len(k) for k in own])
         replies = [_squeezed(totals[place[e - len(k) : e]].ravel()) for e, k in zip(ends, own, strict=True)]
         names = table["block"].to_pylist()
@@ -138,7 +138,7 @@ def ask(
 def answers(replies: pa.Table, columns: int) -> np.ndarray:
     """A block's totals, one row for each of its distinct keys in order."""
     held = sorted(zip(replies["bucket"].to_pylist(), replies["totals"].to_pylist(), strict=True))
-    return np.concatenate([np.zeros((0, columns), "<u4"), *[_restored(t, "<u4").reshape(-1, columns) for _, t in held]])
+    return np.concatenate([np.zeros((0, columns), "<u8"), *[_restored(t, "<u8").reshape(-1, columns) for _, t in held]])
 
 
 def summaries(replies: DataFrame) -> np.ndarray:
