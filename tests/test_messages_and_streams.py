@@ -254,3 +254,13 @@ def test_decoder_rejects_numbers_that_json_does_not_have(spark):
     ]
     got = decode_frame(spark.createDataFrame([(v,) for v in values], "value binary")).select("reason", *FIELDS).collect()
     assert [repr(tuple(r)) for r in got] == [repr(decode(v)) for v in values]
+
+
+def parses(df):
+    """How often the optimized plan reads whole messages."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return plan.count("StructField(vendor_id,DoubleType,true), StructField(timestamp")
+
+
+def test_filters_on_decoded_records_do_not_parse_them_again(spark, small):
+    assert parses(message_reports.served_grid_heatmap(spark, small)) == 1
