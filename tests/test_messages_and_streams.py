@@ -264,3 +264,8 @@ def parses(df):
 
 def test_filters_on_decoded_records_do_not_parse_them_again(spark, small):
     assert parses(message_reports.served_grid_heatmap(spark, small)) == 1
+
+
+def test_backfill_parses_each_record_once(spark, small):
+    usable = message_reports.served_rows(message_reports._decoded(spark, small), keep=["partition", "offset"])
+    assert parses(usable.dropDuplicates(["partition", "offset"])) == 1
