@@ -44,6 +44,15 @@ def test_a_box_query_skips_most_row_groups_and_loses_nothing(spark):
         assert len(touched) < len(groups) / 4
 
 
+def test_no_file_by_area_holds_more_rows_than_one_task_can_sort(spark):
+    path, n = run_dir(spark, "by-area"), 3_000_000
+    own = {"trip_id": F.col("id"), "lat": F.lit(95.0), "timestamp": F.timestamp_seconds("id")}
+    write_by_area(spark.range(n).select(*[own.get(f.name, F.lit(1)).cast(f.dataType).alias(f.name) for f in PING_SCHEMA]), path)
+    held = [pq.read_metadata(f).num_rows for f in glob.glob(f"{path.removeprefix('file:')}/*.parquet")]
+    assert sum(held) == n
+    assert max(held) < 2_000_000
+
+
 def plain_silences(times):
     newest, out = max(t for own in times.values() for t in own), set()
     for partition, own in times.items():

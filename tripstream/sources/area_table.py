@@ -17,8 +17,8 @@ from ..functions.grid import on_map
 from .schemas import PING_COLUMNS
 from .tables import read_pings
 
-# About 256 MB of Parquet.
-ROWS_PER_FILE = 8_000_000
+# About 64 MB of Parquet. Each file is sorted by one task, so this also bounds a task's memory, however large the table is.
+ROWS_PER_FILE = 2_000_000
 ROW_GROUP_BYTES = 8 * 1024 * 1024
 # A page is the smallest part of a column that a query can skip.
 PAGE_ROWS = 2_000
