@@ -145,6 +145,23 @@ def test_quality_statistics_and_junk(spark, docs, rows):
     assert sorted(r["doc_id"] for r in kept) == [i for i in range(200) if i % 10]
 
 
+def test_each_quality_statistic_can_reject_a_text(spark):
+    """Made-up texts with one flaw each, all within the fixed limits."""
+    clean = [prose(i, 200) for i in range(200)]
+    words = prose(900, 200).split()
+    flawed = {
+        "symbols": " ".join(w + "#" * (i % 8 == 0) for i, w in enumerate(words)),
+        "repeated lines": " ".join(words) + "\nmenu" * 30,
+        "repeated words": " ".join(words + words[:50]),
+        "long words": " ".join(w + w for w in words),
+    }
+    texts = dict(enumerate([*clean, *flawed.values()]))
+    docs = spark.createDataFrame([(i, t, "en", "a", 1) for i, t in texts.items()], SCHEMA)
+    got = {r["doc_id"]: r for r in quality.judge_quality(docs).collect()}
+    assert not any(r["base_failed"] for r in got.values())
+    assert [i for i in texts if got[i]["kept"]] == list(range(200))
+
+
 def test_quality_stage_leaves_columns_with_clashing_names_alone(spark, odd, docs):
     clashing = docs.withColumn("distance", F.lit("own")).withColumn("kept", F.lit("own"))
     kept = corpus_pipeline.keep_good(spark, clashing, odd)

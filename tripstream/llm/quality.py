@@ -21,11 +21,12 @@ MOST_REPEATED_PERCENT = 50
 
 STATISTICS = ("word_length", "symbols", "repeated_lines", "repeated_words")
 # The smallest spread taken for real in each statistic, so uniform groups don't reject harmless variation.
-LEAST_SPREAD = (0.05, 0.05, 0.05, 0.05)
+LEAST_SPREAD = (0.05, 0.05, 0.05, 0.1)
 # Documents at which a source's own estimate and its language's weigh the same.
 PRIOR_DOCUMENTS = 100
-# Squared Mahalanobis distance: beyond twenty standard deviations a text is junk. A page header that repeats stays well within.
-MOST_DISTANCE = 400.0
+# Squared Mahalanobis distance: beyond five standard deviations a text is junk. Among clean texts of the least spread, symbols or
+# repeated lines for 6 % of the words, a quarter of the words repeated, or words longer by 28 % reach it, each alone.
+MOST_DISTANCE = 25.0
 
 
 def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -79,11 +80,11 @@ def base_failed() -> Column:
 
 
 def _vector() -> list[Column]:
-    """Transformed statistics, each near normal for prose of any length."""
+    """Transformed statistics, each about the same for clean prose of any length."""
     n = F.col("n_words") + 10.0
     return [
         F.log((F.col("word_chars") + 50.0) / n),
-        F.log((F.col("n_symbols") + 1.0) / n * 100 + 1),
+        F.sqrt(F.col("n_symbols") / n),
         F.sqrt(F.col("n_dup_lines") / n),
         F.sqrt(F.col("n_repeat_words") / n),
     ]
