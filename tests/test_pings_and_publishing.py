@@ -3,6 +3,8 @@
 import datetime as dt
 import glob
 import json
+import math
+import os
 
 import pyarrow.parquet as pq
 import pytest
@@ -140,3 +142,30 @@ def test_a_minute_slice_reads_few_row_groups(spark):
     touched = [g for g in groups if g["hour"]["min"] <= 21 <= g["hour"]["max"] and (g["hour"]["min"] < g["hour"]["max"] or g["minute"]["min"] <= 41 <= g["minute"]["max"])]
     assert len(groups) > 20
     assert 0 < len(touched) <= 3
+
+
+def test_a_stored_ping_takes_few_bytes(spark):
+    path = run_dir(spark, "pings")
+    # Made-up trips of 20 minutes, each on a straight line.
+    second = F.col("id") % 1200
+    start, end = F.xxhash64("trip_id") % 1000 / 7000.0, F.xxhash64("trip_id", F.lit(1)) % 1000 / 7000.0
+    along = start + (end - start) * second / 1200.0
+    values = {
+        "seq": second, "timestamp": F.timestamp_seconds(F.lit(1_773_435_600) + second), "lat": along + 40.7, "lon": along - 73.9,
+        "day_of_week": F.lit(6), "hour": F.lit(21), "minute": F.floor(second / 60), "second": second % 60, "microsecond": F.floor(F.rand(1) * 1_000_000),
+    }
+    trips = spark.range(0, 600_000, 1, 1).withColumn("trip_id", F.floor(F.col("id") / 1200))
+    pings = trips.select(*(values.get(f.name, F.col("trip_id")).cast(f.dataType).alias(f.name) for f in PING_SCHEMA.fields))
+    tables.write_pings(pings, path)
+    files = glob.glob(f"{path.removeprefix('file:')}/day_of_week=6/*.parquet")
+    assert sum(os.path.getsize(f) for f in files) < 8 * 600_000
+    assert tables.read_pings(spark, path).exceptAll(pings).isEmpty()
+
+
+def test_stored_coordinates_keep_every_bit(spark):
+    path = run_dir(spark, "pings")
+    values = [40.7, -73.98765432101234, 0.1, -0.1, 0.0, -0.0, 5e-324, 179.99999999999997, 65536.0, 1e300, math.inf, -math.inf, math.nan, None]
+    rows = [(i, *ping(i, 0, 21, 41, 0, 5)[1:4], a, values[-1 - i], *ping(i, 0, 21, 41, 0, 5)[6:]) for i, a in enumerate(values)]
+    tables.write_pings(spark.createDataFrame(rows, PING_SCHEMA), path)
+    got = {r["trip_id"]: (repr(r["lat"]), repr(r["lon"])) for r in tables.read_pings(spark, path).collect()}
+    assert got == {i: (repr(a), repr(values[-1 - i])) for i, a in enumerate(values)}

@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.grid import on_map
-from .schemas import PING_COLUMNS
-from .tables import read_pings
+from .schemas import PING_COLUMNS, PING_SCHEMA
 
 # About 64 MB of Parquet. Each file is sorted by one task, so this also bounds a task's memory, however large the table is.
 ROWS_PER_FILE = 2_000_000
@@ -66,4 +65,5 @@ def write_by_area(pings: DataFrame, path: str, row_group_bytes: int = ROW_GROUP_
 
 def pings_in_box(spark: SparkSession, path: str, lon: tuple[float, float], lat: tuple[float, float]) -> DataFrame:
     """Stored rows within the ranges of longitude and latitude, edges included."""
-    return read_pings(spark, path).where(F.col("lon").between(*lon) & F.col("lat").between(*lat))
+    stored = spark.read.schema(PING_SCHEMA).parquet(path)
+    return stored.where(F.col("lon").between(*lon) & F.col("lat").between(*lat))
