@@ -1,6 +1,7 @@
 """Fleet reports, late records, dwell times and stored trips against SQL and brute force."""
 
 import datetime as dt
+import json
 import random
 from collections import Counter, defaultdict
 from functools import cache
@@ -14,7 +15,7 @@ from tripstream.operators import ping_table
 from tripstream.operators.enrich import zone_features
 from tripstream.operators.ping_table import extend_ping_table
 from tripstream.plans import fleet_reports, message_reports, streaming_jobs, zone_reports
-from tripstream.sources.schemas import PING_SCHEMA
+from tripstream.sources.schemas import PING_SCHEMA, ZONE_TABLE_SCHEMA
 from tripstream.sources.tables import read_messages, write_pings
 from tripstream.streaming import zone_board
 
@@ -123,6 +124,16 @@ def test_extending_the_ping_table_expands_new_trips_only(spark, tmp_path):
     assert Counter(second) == Counter(third)
 
 
+def test_an_extended_table_takes_few_bytes_a_ping_near_greenwich(spark, tmp_path):
+    # A made-up zone where longitudes are close to zero and their doubles finest.
+    west, south = -0.2, 51.4
+    outline = {"type": "Polygon", "coordinates": [[[west, south], [west + 0.1, south], [west, south + 0.1], [west, south]]]}
+    zones = zone_features(spark.createDataFrame([(1, "B1", "west", json.dumps(outline))], ZONE_TABLE_SCHEMA))
+    trips = [trip(i, T0, T0 + dt.timedelta(seconds=1200), 1, 1) for i in range(400)]
+    assert extend_ping_table(trip_table(spark, trips), zones, str(tmp_path / "pings")).count() == 400 * 1200
+    assert sum(f.stat().st_size for f in (tmp_path / "pings").rglob("*.parquet")) < 8 * 400 * 1200
+
+
 def test_a_load_cut_short_is_loaded_again(spark, tmp_path, monkeypatch):
     zones, path = zone_features(zone_table(spark)), str(tmp_path / "pings")
     trips = [trip(i, T0, T0 + dt.timedelta(seconds=3)) for i in range(4)]
