@@ -162,6 +162,25 @@ def test_a_stored_ping_takes_few_bytes(spark):
     assert tables.read_pings(spark, path).exceptAll(pings).isEmpty()
 
 
+def test_stored_times_are_kept_and_take_little_space(spark):
+    path = run_dir(spark, "pings")
+    # Made-up pings: 2,000 trips of 5 minutes that start on different days, and rows whose second or time is missing or extreme.
+    values = {
+        "trip_id": F.floor(F.col("id") / 300), "seq": F.col("id") % 300, "day_of_week": F.lit(6), "hour": F.lit(21), "minute": F.floor(F.col("id") % 300 / 60),
+        "timestamp": F.timestamp_seconds(F.lit(1_773_435_600) + F.floor(F.col("id") / 300) * 7919 % 1000 * 86_400 + F.col("id") % 300),
+    }
+    trips = spark.range(0, 600_000, 1, 1).select(*(values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in PING_SCHEMA.fields))
+    odd = spark.sql("SELECT * FROM VALUES (-1L, NULL, 7L), (-2L, 5L, NULL), (-3L, 9223372036854775807L, 7L), (-4L, -9000000000000L, 9000000000000000L), (-5L, 3L, -1L) AS t(trip_id, seq, us)")
+    odd = odd.withColumns({"timestamp": F.timestamp_micros("us"), "day_of_week": F.lit(6)}).drop("us")
+    pings = trips.unionByName(odd, allowMissingColumns=True)
+    tables.write_pings(pings, path)
+    assert tables.read_pings(spark, path).exceptAll(pings).isEmpty() and tables.read_pings(spark, path).count() == 600_005
+    files = [pq.read_metadata(f) for f in glob.glob(f"{path.removeprefix('file:')}/day_of_week=6/*.parquet")]
+    columns = [f.row_group(g).column(c) for f in files for g in range(f.num_row_groups) for c in range(f.num_columns)]
+    times = [c.total_compressed_size for c in columns if c.path_in_schema in ("timestamp", "start_micros")]
+    assert sum(times) < 0.2 * 600_000
+
+
 def test_stored_coordinates_keep_every_bit(spark):
     path = run_dir(spark, "pings")
     values = [40.7, -73.98765432101234, 0.1, -0.1, 0.0, -0.0, 5e-324, 179.99999999999997, 65536.0, 1e300, math.inf, -math.inf, math.nan, None]
